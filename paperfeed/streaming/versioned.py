@@ -1,0 +1,54 @@
+"""A keyed table kept as numbered Parquet versions, updated once per micro-batch.
+
+Micro-batch ``n`` reads the newest committed version older than ``n``, merges its rows into
+it and writes version ``n`` in full, then records ``n`` in a small commit log. Readers only
+see committed versions. When a stream restarts and replays batch ``n`` (because the stream's
+own commit was lost), version ``n`` is rebuilt from the same older version and the same rows,
+so a replay neither loses nor repeats anything. Stored versions are never deleted here; a
+retention job may remove old ones.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class VersionedTable:
+    """Copy-on-write table under ``root``: ``root/v=<n>`` holds version ``n``."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.commits = f"{self.root}/_commits"
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.commits)
+        except AnalysisException as err:
+            if (err.getCondition() or "") == "PATH_NOT_FOUND" or "Path does not exist" in str(err):
+                return None
+            raise
+
+    def latest(self, before: int | None = None) -> int | None:
+        """Newest committed version, optionally only among versions older than ``before``."""
+        log = self._log()
+        if log is None:
+            return None
+        if before is not None:
+            log = log.where(F.col("version") < before)
+        return log.agg(F.max("version")).first()[0]
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        """Rows of ``version`` (the newest committed one by default); None when nothing is committed."""
+        v = self.latest() if version is None else version
+        if v is None:
+            return None
+        return self.spark.read.parquet(f"{self.root}/v={v}")
+
+    def commit(self, version: int, rows: DataFrame) -> None:
+        """Write ``rows`` as ``version`` and then record it as committed."""
+        rows.write.mode("overwrite").parquet(f"{self.root}/v={version}")
+        marker = self.spark.range(1).select(F.lit(version).cast("long").alias("version"))
+        marker.write.mode("append").parquet(self.commits)
