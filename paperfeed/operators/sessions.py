@@ -185,12 +185,21 @@ def session_summaries(sessionized: DataFrame, with_tokens: bool = True) -> DataF
 def add_history(summaries: DataFrame) -> DataFrame:
     """History of each session: tokens of all of the user's earlier sessions, null for the first.
 
-    The output is inherently quadratic in a user's session count, since every history repeats
-    all earlier votes; it is built from one row per session, never from the vote rows.
+    Every history repeats all earlier votes, so the output is quadratic in a user's session
+    count; the work is kept linear in that output. Per user, the tokens of all sessions are
+    joined once (a window over the whole partition is evaluated once), and each session takes
+    the prefix that ends where its own tokens begin, found from a running sum of lengths.
     """
-    w = Window.partitionBy("user_id").orderBy("session_id").rowsBetween(Window.unboundedPreceding, -1)
-    history = F.nullif(F.concat_ws(" ", F.collect_list("tokens").over(w)), F.lit(""))
-    return summaries.withColumn("history", history)
+    by_user = Window.partitionBy("user_id").orderBy("session_id")
+    upto = by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = by_user.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    own = F.coalesce(F.length("tokens") + F.lit(1), F.lit(0))
+    before = F.sum(own).over(upto) - own
+    everything = F.concat_ws(" ", F.collect_list("tokens").over(whole))
+    return summaries.withColumn("_before", before).withColumn(
+        "history",
+        F.when(F.col("_before") > 0, F.substring(everything, 1, F.col("_before") - 1)),
+    ).drop("_before")
 
 
 def session_votes(filled: DataFrame, gap_seconds: float = 3600) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paperfeed.operators.cleaning import clean_and_fill
+from paperfeed.operators.partitioning import spread
 from paperfeed.sources import logs
 
 
@@ -41,4 +42,4 @@ class Tables:
 
     def filled_votes(self) -> DataFrame:
         """Votes with cleaned IDs, strictly parsed times and null times set to the sentinel."""
-        return clean_and_fill(self.ratings())
+        return clean_and_fill(spread(self.ratings()))

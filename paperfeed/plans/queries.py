@@ -161,8 +161,8 @@ def load_sessions_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame
 
 def first_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earliest filled vote time per user; writes the table and returns the stored copy."""
-    out = batch.build_sessions(Tables(spark, data_dir).ratings(), settings.run_dir(spark, "sessions"))
-    return spark.read.parquet(out.first_interactions)
+    path = batch.build_first_interactions(Tables(spark, data_dir).ratings(), settings.run_dir(spark, "first"))
+    return spark.read.parquet(path)
 
 
 def first_dated_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +172,7 @@ def first_dated_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     base = settings.run_dir(spark, "profiles")
-    out = batch.build_sessions(Tables(spark, data_dir).ratings(), base)
+    out = batch.build_sessions(Tables(spark, data_dir).ratings(), base, with_history=False)
     path = batch.build_profiles(spark, [out.sessions], [out.first_interactions], base)
     return spark.read.parquet(path)
 
