@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperfeed import settings
-from paperfeed.operators import activity, categories, cleaning, enrichment, sessions, users, vote_stats
+from paperfeed.operators import activity, categories, cleaning, enrichment, graph, sessions, users, vote_stats
 from paperfeed.plans import batch
 from paperfeed.plans.inputs import Tables
 from paperfeed.plans.resolvers import archive_from_identifier
@@ -371,3 +371,10 @@ def resolve_categories_batched(spark: SparkSession, data_dir: str) -> DataFrame:
     papers = enrichment.distinct_papers(enrichment.union_interactions(t.ratings(), t.implicit()))
     missing = enrichment.missing_from_catalog(papers.select("arxiv_id"), t.catalog())
     return enrichment.resolve_categories_batched(missing, archive_from_identifier, delay_seconds=0.0)
+
+
+# Graph -----------------------------------------------------------------------------------
+
+def co_vote_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of users linked through papers they both upvoted."""
+    return graph.co_vote_components(Tables(spark, data_dir).ratings())
