@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paperfeed.functions.fields import archive_of, primary_code
+from paperfeed.functions.text import thousands, two_decimals
 from paperfeed.operators.enrichment import catalog_entries
 from paperfeed.operators.joins import broadcast_if_small
 
@@ -112,3 +113,15 @@ def field_vote_shares(ratings: DataFrame, catalog: DataFrame, archive_fields: Da
         (F.col("votes") / total).alias("share"),
         (F.col("upvotes") / F.col("votes")).alias("upvote_rate"),
     )
+
+
+def comparison_labels(comparison: DataFrame) -> DataFrame:
+    """Chart labels for a field comparison: percentages with two decimals, totals as ``N = 1,234``."""
+    return comparison.select(
+        "rank",
+        "category",
+        two_decimals(F.col("left_pct")).alias("left_label"),
+        two_decimals(F.col("right_pct")).alias("right_label"),
+        F.concat(F.lit("N = "), thousands(F.col("left_total"))).alias("left_title"),
+        F.concat(F.lit("N = "), thousands(F.col("right_total"))).alias("right_title"),
+    )

@@ -121,6 +121,12 @@ def session_table(spark: SparkSession, data_dir: str, gap: float = settings.DEFA
     return spark.read.parquet(out.sessions)
 
 
+def order_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filled votes of every user in ``(time, seq)`` order, with the 1-based position as ``row_no``."""
+    rows = sessions.sessionize(Tables(spark, data_dir).filled_votes())
+    return rows.select("seq", "user_id", "time", "undated", "row_no")
+
+
 def session_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consistency counts of one sessionization run."""
     return sessions.session_quality_report(Tables(spark, data_dir).filled_votes())
@@ -212,8 +218,8 @@ def undated_vote_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: sessions, votes, interactions and first and last activity."""
     t = Tables(spark, data_dir)
-    per_session = sessions.session_summaries(sessions.sessionize(t.filled_votes()), with_tokens=False)
-    return users.user_activity_summary(t.ratings(), t.implicit(), per_session.select("user_id", "session_id"))
+    per_session = sessions.sessionize(t.filled_votes()).select("user_id", "session_id").distinct()
+    return users.user_activity_summary(t.ratings(), t.implicit(), per_session)
 
 
 def vote_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,6 +296,17 @@ def paper_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out.categories)
 
 
+def distinct_papers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct cleaned paper ID of both logs with its earliest ``(src, seq)`` appearance."""
+    t = Tables(spark, data_dir)
+    return enrichment.distinct_papers(enrichment.union_interactions(t.ratings(), t.implicit()))
+
+
+def category_comparison_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display labels for the side-by-side field chart: two-decimal percentages and totals."""
+    return categories.comparison_labels(category_comparison(spark, data_dir))
+
+
 def _paper_category_rows(t: Tables) -> DataFrame:
     return enrichment.paper_categories(t.ratings(), t.implicit(), t.catalog())
 
