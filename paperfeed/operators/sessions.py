@@ -44,84 +44,89 @@ def _floor_div(x: Column, d: int) -> Column:
     return ((x - F.pmod(x, F.lit(d))) / F.lit(d)).cast("long")
 
 
-def sessionize(
+def _number_sessions(
     filled: DataFrame,
-    gap_seconds: float | str = 3600,
-    *,
-    by: Sequence[str] = (),
-    bucket_seconds: int = SESSION_BUCKET_SECONDS,
-    undated_chunk: int = UNDATED_CHUNK_ROWS,
+    limits_us: dict[str, int],
+    bucket_seconds: int,
+    undated_chunk: int,
 ) -> DataFrame:
-    """Add ``gap_seconds``, ``session_id`` and ``row_no`` to filled votes.
+    """Add ``gap_seconds``, ``row_no`` and one session-number column per threshold.
 
-    ``filled`` has ``seq, user_id, time, undated`` (time already filled). Rows without a user
-    are dropped. ``gap_seconds`` is a positive number, or the name of a column holding the
-    threshold when ``by`` splits the data into independent runs (one per threshold, say).
-    ``gap_seconds`` in the output is the step from the previous vote of the same user, null
-    for the first; ``row_no`` is the 1-based position in ``(time, seq)`` order. The bucket
-    keys ``_hb`` and ``_cb`` stay in the output: the rows are partitioned by them, so later
-    per-bucket aggregations need no further shuffle.
+    ``limits_us`` maps an output column name to a threshold in microseconds. All thresholds
+    share one sort and one window pass; each adds a running start count.
     """
-    if isinstance(gap_seconds, str):
-        limit_us = (F.col(gap_seconds) * F.lit(MICROS_PER_SECOND)).cast("long")
-    else:
-        limit_us = F.lit(int(round(check_gap(gap_seconds) * MICROS_PER_SECOND)))
-    keys = [*by, "user_id"]
-    bucket = [*keys, "_hb", "_cb"]
-
+    bucket = ["user_id", "_hb", "_cb"]
     rows = (
         filled.where(F.col("user_id").isNotNull())
         .withColumn("_hb", _floor_div(micros_between(_epoch(), F.col("time")), bucket_seconds * MICROS_PER_SECOND))
         .withColumn("_cb", F.when(F.col("undated"), _floor_div(F.col("seq"), undated_chunk)).otherwise(F.lit(-1)))
-        .withColumn("_limit", limit_us)
     )
 
     w_in = Window.partitionBy(*bucket).orderBy("time", "seq")
-    step_in = micros_between(F.lag("time").over(w_in), F.col("time"))
-    rows = (
-        rows.withColumn("_step_in", step_in)
-        .withColumn("_rn_in", F.row_number().over(w_in))
-        .withColumn(
-            "_starts_in",
-            F.sum(F.coalesce((F.col("_step_in") > F.col("_limit")).cast("long"), F.lit(0)))
-            .over(w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-        )
+    running = w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("_step_in", micros_between(F.lag("time").over(w_in), F.col("time"))).withColumn(
+        "_rn_in", F.row_number().over(w_in)
     )
+    for name, limit in limits_us.items():
+        starts = F.coalesce((F.col("_step_in") > F.lit(limit)).cast("long"), F.lit(0))
+        rows = rows.withColumn(f"_si_{name}", F.sum(starts).over(running))
 
     summary = rows.groupBy(*bucket).agg(
         F.min("time").alias("_first_t"),
         F.max("time").alias("_last_t"),
-        F.max("_starts_in").alias("_starts_total"),
         F.count(F.lit(1)).alias("_n"),
-        F.first("_limit").alias("_blimit"),
+        *[F.max(f"_si_{name}").alias(f"_st_{name}") for name in limits_us],
     )
-    w_user = Window.partitionBy(*keys).orderBy("_hb", "_cb")
+    w_user = Window.partitionBy("user_id").orderBy("_hb", "_cb")
     before = w_user.rowsBetween(Window.unboundedPreceding, -1)
-    summary = (
-        summary.withColumn("_first_step", micros_between(F.lag("_last_t").over(w_user), F.col("_first_t")))
-        .withColumn(
-            "_first_start",
-            (F.col("_first_step").isNull() | (F.col("_first_step") > F.col("_blimit"))).cast("long"),
+    summary = summary.withColumn(
+        "_first_step", micros_between(F.lag("_last_t").over(w_user), F.col("_first_t"))
+    ).withColumn("_rows_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    for name, limit in limits_us.items():
+        first_start = (F.col("_first_step").isNull() | (F.col("_first_step") > F.lit(limit))).cast("long")
+        summary = summary.withColumn(f"_fs_{name}", first_start).withColumn(
+            f"_sb_{name}", F.coalesce(F.sum(F.col(f"_st_{name}") + F.col(f"_fs_{name}")).over(before), F.lit(0))
         )
-        .withColumn("_starts_before", F.coalesce(F.sum(F.col("_starts_total") + F.col("_first_start")).over(before), F.lit(0)))
-        .withColumn("_rows_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-        .select(*bucket, "_first_step", "_first_start", "_starts_before", "_rows_before")
+    summary = summary.select(
+        *bucket, "_first_step", "_rows_before",
+        *[c for name in limits_us for c in (f"_fs_{name}", f"_sb_{name}")],
     )
 
     first = F.col("_rn_in") == 1
     step = F.when(first, F.col("_first_step")).otherwise(F.col("_step_in"))
-    run = F.col("_starts_before") + F.col("_first_start") + F.col("_starts_in")
-    return (
-        # Every bucket has a summary row, so a left join equals an inner one; it keeps the
-        # planner from inferring not-null filters on the bucket keys and pushing them (with
-        # the time parsing they depend on) below the shuffle, so both sides share one exchange.
+    # Every bucket has a summary row, so a left join equals an inner one; it keeps the
+    # planner from inferring not-null filters on the bucket keys and pushing them (with
+    # the time parsing they depend on) below the shuffle.
+    out = (
         rows.join(summary, bucket, "left")
         .withColumn("gap_seconds", step / F.lit(float(MICROS_PER_SECOND)))
-        .withColumn("session_id", F.when(F.col("undated"), F.lit(0).cast("long")).otherwise(run))
         .withColumn("row_no", F.col("_rows_before") + F.col("_rn_in"))
-        .drop("_limit", "_step_in", "_rn_in", "_starts_in",
-              "_first_step", "_first_start", "_starts_before", "_rows_before")
     )
+    helpers = ["_step_in", "_rn_in", "_first_step", "_rows_before"]
+    for name in limits_us:
+        run = F.col(f"_sb_{name}") + F.col(f"_fs_{name}") + F.col(f"_si_{name}")
+        out = out.withColumn(name, F.when(F.col("undated"), F.lit(0).cast("long")).otherwise(run))
+        helpers += [f"_si_{name}", f"_fs_{name}", f"_sb_{name}"]
+    return out.drop(*helpers)
+
+
+def sessionize(
+    filled: DataFrame,
+    gap_seconds: float = 3600,
+    *,
+    bucket_seconds: int = SESSION_BUCKET_SECONDS,
+    undated_chunk: int = UNDATED_CHUNK_ROWS,
+) -> DataFrame:
+    """Add ``gap_seconds``, ``session_id`` and ``row_no`` to filled votes.
+
+    ``filled`` has ``seq, user_id, time, undated`` (time already filled). Rows without a user
+    are dropped. ``gap_seconds`` in the output is the step from the previous vote of the same
+    user, null for the first; ``row_no`` is the 1-based position in ``(time, seq)`` order. The
+    bucket keys ``_hb`` and ``_cb`` stay in the output: the rows are partitioned by them, so
+    later per-bucket aggregations need no further shuffle.
+    """
+    limit = int(round(check_gap(gap_seconds) * MICROS_PER_SECOND))
+    return _number_sessions(filled, {"session_id": limit}, bucket_seconds, undated_chunk)
 
 
 def event_gaps(filled: DataFrame) -> DataFrame:
@@ -265,16 +270,21 @@ def session_size_histogram(filled: DataFrame, gap_seconds: float = 3600) -> Data
 def session_count_by_gap(filled: DataFrame, thresholds: Sequence[float]) -> DataFrame:
     """Sessions, votes, mean size and sessions longer than an hour, for several thresholds.
 
-    All thresholds run in one job: each vote is repeated once per threshold and the threshold
-    becomes part of the sessionization key.
+    One sessionization pass numbers the sessions for every threshold at once; each vote is
+    then expanded once per threshold only for the per-session aggregate, which is
+    pre-aggregated map-side before its shuffle.
     """
     for t in thresholds:
         check_gap(t)
-    grid = F.array(*[F.lit(int(t)).cast("long") for t in thresholds])
-    rows = filled.withColumn("threshold_seconds", F.explode(grid))
+    limits = {f"_s{i}": int(round(t * MICROS_PER_SECOND)) for i, t in enumerate(thresholds)}
+    numbered = _number_sessions(filled, limits, SESSION_BUCKET_SECONDS, UNDATED_CHUNK_ROWS)
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(int(t)).cast("long").alias("threshold_seconds"), F.col(f"_s{i}").alias("session_id"))
+        for i, t in enumerate(thresholds)
+    ]))
     per_session = (
-        sessionize(rows, "threshold_seconds", by=["threshold_seconds"])
-        .groupBy("threshold_seconds", "user_id", "session_id")
+        numbered.select("user_id", "time", pairs.alias("p"))
+        .groupBy(F.col("p.threshold_seconds").alias("threshold_seconds"), "user_id", F.col("p.session_id").alias("session_id"))
         .agg(F.count(F.lit(1)).alias("n"), micros_between(F.min("time"), F.max("time")).alias("span"))
     )
     return per_session.groupBy("threshold_seconds").agg(
