@@ -116,10 +116,12 @@ def monthly_active_users(ratings: DataFrame, implicit: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_papers(ratings: DataFrame, implicit: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_papers(ratings: DataFrame, implicit: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimates of distinct cleaned paper IDs per log and over both.
 
     One pass over the union: each row carries its log, and ``all`` is estimated over every row.
+    A relative standard deviation of 1% keeps each estimate within 3% of the exact count with
+    high probability, at a fixed sketch size (about 16K registers) however large the logs grow.
     """
     both = ratings.select("arxiv_id", F.lit(0).alias("src")).unionByName(implicit.select("arxiv_id", F.lit(1).alias("src")))
     both = both.where(F.col("arxiv_id").isNotNull())
@@ -139,13 +141,20 @@ def approx_distinct_papers(ratings: DataFrame, implicit: DataFrame, rsd: float =
     ).select("r.scope", F.col("r.papers").cast("long").alias("papers"))
 
 
-def approx_daily_active_users(ratings: DataFrame, implicit: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct active users per day over both logs."""
+def approx_daily_active_users(ratings: DataFrame, implicit: DataFrame) -> DataFrame:
+    """Distinct active users per day over both logs, counted exactly.
+
+    A sketch cannot keep a 5% bound on days with a handful of users, where one hash
+    collision already exceeds it, so the count is exact: rows are first reduced to distinct
+    (day, user) pairs map-side, and only those pairs, bounded by active user-days rather than
+    by rows, are shuffled.
+    """
     def days(df: DataFrame) -> DataFrame:
         return df.select(F.to_date(lenient_time(F.col("time"))).alias("day"), "user_id")
 
     both = days(ratings).unionByName(days(implicit)).where(F.col("day").isNotNull() & F.col("user_id").isNotNull())
-    return both.groupBy("day").agg(F.approx_count_distinct("user_id", rsd).cast("long").alias("users"))
+    pairs = both.groupBy("day", "user_id").agg()
+    return pairs.groupBy("day").agg(F.count(F.lit(1)).alias("users"))
 
 
 def approx_heavy_papers(implicit: DataFrame, share: float = 0.01) -> DataFrame:
