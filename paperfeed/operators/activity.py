@@ -153,7 +153,7 @@ def approx_daily_active_users(ratings: DataFrame, implicit: DataFrame) -> DataFr
         return df.select(F.to_date(lenient_time(F.col("time"))).alias("day"), "user_id")
 
     both = days(ratings).unionByName(days(implicit)).where(F.col("day").isNotNull() & F.col("user_id").isNotNull())
-    pairs = both.groupBy("day", "user_id").agg()
+    pairs = both.select("day", "user_id").distinct()
     return pairs.groupBy("day").agg(F.count(F.lit(1)).alias("users"))
 
 
