@@ -46,7 +46,7 @@ def catalog_primary_categories(catalog: DataFrame, archive_fields: DataFrame) ->
     )
 
 
-def _ranked(counts: DataFrame, n: str) -> Column:
+def _ranked(n: str) -> Column:
     return F.row_number().over(Window.orderBy(F.desc(n), F.asc("category"))).cast("int")
 
 
@@ -55,7 +55,7 @@ def field_shares(items: DataFrame) -> DataFrame:
     counts = items.groupBy(F.col("field").alias("category")).agg(F.count(F.lit(1)).alias("n"))
     total = F.sum("n").over(Window.partitionBy())
     return counts.select(
-        _ranked(counts, "n").alias("rank"), "category", "n", (F.col("n") / total).alias("share")
+        _ranked("n").alias("rank"), "category", "n", (F.col("n") / total).alias("share")
     )
 
 
@@ -74,7 +74,7 @@ def compare_field_shares(left: DataFrame, right: DataFrame) -> DataFrame:
     joined = lc.join(rc.drop("right_total"), "category", "left")
     right_pct = F.lit(100.0) * F.col("right_n") / right_total
     return joined.select(
-        _ranked(joined, "left_n").alias("rank"),
+        _ranked("left_n").alias("rank"),
         "category",
         "left_n",
         (F.lit(100.0) * F.col("left_n") / F.col("left_total")).alias("left_pct"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame
 
 
@@ -10,9 +11,14 @@ def spread(df: DataFrame) -> DataFrame:
 
     A scan yields roughly one partition per file block, so fewer partitions than the
     cluster's default parallelism means the input is small and a round-robin exchange costs
-    little. Large inputs are returned unchanged and keep their scan parallelism.
+    little. Large inputs are returned unchanged and keep their scan parallelism, and so is any
+    input when the session cannot report partition counts (a remote Spark Connect session).
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except (PySparkNotImplementedError, AttributeError):
+        return df
+    if partitions < cores:
         return df.repartition(cores)
     return df

@@ -15,23 +15,24 @@ from paperfeed.operators import activity, categories, cleaning, enrichment, grap
 from paperfeed.plans import batch
 from paperfeed.plans.inputs import Tables
 from paperfeed.plans.resolvers import archive_from_identifier
+from paperfeed.sources.logs import load_log
 
 
 # Ingestion -------------------------------------------------------------------------------
 
 def ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw vote log bound by name, IDs kept as text and cleaned of one trailing ``.pdf``."""
-    return Tables(spark, data_dir).ratings()
+    return load_log(spark, data_dir, "rated_papers")
 
 
 def ingest_implicit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw implicit-interaction log, IDs cleaned, times left as text."""
-    return Tables(spark, data_dir).implicit()
+    return load_log(spark, data_dir, "implicit_interactions")
 
 
 def ingest_abstract_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Abstract sentences with every column by name; the ID column is cleaned."""
-    return Tables(spark, data_dir).abstract_sentences()
+    return load_log(spark, data_dir, "abstract_sentences")
 
 
 def ingest_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
