@@ -1,31 +1,52 @@
 """A keyed table kept as numbered Parquet versions, updated once per micro-batch.
 
-Micro-batch ``n`` reads the newest committed version older than ``n``, merges its rows into
-it and writes version ``n`` in full, then records ``n`` in a small commit log. Readers only
-see committed versions. When a stream restarts and replays batch ``n`` (because the stream's
-own commit was lost), version ``n`` is rebuilt from the same older version and the same rows,
-so a replay neither loses nor repeats anything. Stored versions are never deleted here; a
-retention job may remove old ones.
+Rows are spread over a fixed number of hash buckets of the key. Micro-batch ``n`` reads the
+buckets it touches from the newest committed version older than ``n``, merges its rows into
+them and writes those buckets, in full, as version ``n``; a manifest records which buckets each
+version replaced (and whether a replaced bucket is now empty), and every other bucket is
+carried over from older versions without being rewritten. Readers take, per bucket, the newest
+committed version.
+
+When a stream restarts and replays batch ``n`` (because the stream's own commit was lost),
+version ``n`` is rebuilt from the same older versions and the same rows, so a replay neither
+loses nor repeats anything. Stored versions are never deleted here; a retention job may
+remove versions that no bucket points to any more.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Manifest bucket value that only marks a version as committed.
+VERSION_MARK = -1
+
 
 class VersionedTable:
-    """Copy-on-write table under ``root``: ``root/v=<n>`` holds version ``n``."""
+    """Bucketed copy-on-write table under ``root``: ``root/v=<n>/key_bucket=<b>`` holds bucket ``b`` of version ``n``."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int = 64) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self.commits = f"{self.root}/_commits"
+        self.key = key
+        self.buckets = buckets
+        self.manifest_path = f"{self.root}/_manifest"
 
-    def _log(self) -> DataFrame | None:
+    def bucket_of(self, key: Column) -> Column:
+        """Hash bucket of a key value."""
+        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
+
+    def touched(self, keys: DataFrame) -> list[int]:
+        """Distinct buckets of the keys in ``keys`` (at most ``buckets`` values)."""
+        rows = keys.select(self.bucket_of(F.col(self.key)).alias("b")).distinct().collect()
+        return sorted(r.b for r in rows)
+
+    def _manifest(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self.commits)
+            return self.spark.read.parquet(self.manifest_path)
         except AnalysisException as err:
             if (err.getCondition() or "") == "PATH_NOT_FOUND" or "Path does not exist" in str(err):
                 return None
@@ -33,22 +54,53 @@ class VersionedTable:
 
     def latest(self, before: int | None = None) -> int | None:
         """Newest committed version, optionally only among versions older than ``before``."""
-        log = self._log()
-        if log is None:
+        manifest = self._manifest()
+        if manifest is None:
             return None
         if before is not None:
-            log = log.where(F.col("version") < before)
-        return log.agg(F.max("version")).first()[0]
+            manifest = manifest.where(F.col("version") < before)
+        return manifest.agg(F.max("version")).first()[0]
+
+    def read(self, version: int | None = None, buckets: Iterable[int] | None = None) -> DataFrame | None:
+        """Rows as of ``version`` (newest by default), optionally only from some buckets.
 
-    def read(self, version: int | None = None) -> DataFrame | None:
-        """Rows of ``version`` (the newest committed one by default); None when nothing is committed."""
+        Returns None when no version is committed or no chosen bucket holds rows.
+        """
+        manifest = self._manifest()
+        if manifest is None:
+            return None
         v = self.latest() if version is None else version
         if v is None:
             return None
-        return self.spark.read.parquet(f"{self.root}/v={v}")
+        rows = manifest.where((F.col("version") <= v) & (F.col("bucket") != VERSION_MARK))
+        if buckets is not None:
+            wanted = list(buckets)
+            if not wanted:
+                return None
+            rows = rows.where(F.col("bucket").isin(wanted))
+        newest = rows.groupBy("bucket").agg(F.max_by("written", "version").alias("written"), F.max("version").alias("version"))
+        paths = [f"{self.root}/v={r.version}/key_bucket={r.bucket}" for r in newest.where(F.col("written")).collect()]
+        if not paths:
+            return None
+        return self.spark.read.parquet(*paths)
 
-    def commit(self, version: int, rows: DataFrame) -> None:
-        """Write ``rows`` as ``version`` and then record it as committed."""
-        rows.write.mode("overwrite").parquet(f"{self.root}/v={version}")
-        marker = self.spark.range(1).select(F.lit(version).cast("long").alias("version"))
-        marker.write.mode("append").parquet(self.commits)
+    def commit(self, version: int, rows: DataFrame, touched: Iterable[int] = ()) -> None:
+        """Write ``rows`` as ``version``.
+
+        ``rows`` must be the complete new content of every bucket they fall in; ``touched``
+        names further buckets this version replaces, which end up empty when no row falls in
+        them.
+        """
+        target = f"{self.root}/v={version}"
+        rows.withColumn("key_bucket", self.bucket_of(F.col(self.key))).write.mode("overwrite").partitionBy(
+            "key_bucket"
+        ).parquet(target)
+        try:
+            written = {r.key_bucket for r in self.spark.read.parquet(target).select("key_bucket").distinct().collect()}
+        except AnalysisException:
+            written = set()
+        entries = [(version, b, b in written) for b in sorted(written | set(touched))]
+        entries.append((version, VERSION_MARK, False))
+        self.spark.createDataFrame(entries, "version long, bucket int, written boolean").write.mode("append").parquet(
+            self.manifest_path
+        )
