@@ -46,9 +46,23 @@ def whole_second_text(c: Column) -> Column:
     return c.rlike(WHOLE_SECOND_SHAPE)
 
 
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a wall-clock time, independent of any time zone.
+
+    The wall-clock fields are read as written and placed in UTC, so the session time zone and
+    its daylight-saving gaps never move a vote time.
+    """
+    return F.unix_micros(
+        F.make_timestamp_ltz(
+            F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts),
+            F.extract(F.lit("SECOND"), ts), F.lit("UTC"),
+        )
+    )
+
+
 def micros_between(start: Column, end: Column) -> Column:
-    """Exact microseconds from ``start`` to ``end``."""
-    return F.timestamp_diff("MICROSECOND", start, end)
+    """Exact wall-clock microseconds from ``start`` to ``end``."""
+    return epoch_micros(end) - epoch_micros(start)
 
 
 def floor_days(micros: Column) -> Column:
@@ -59,3 +73,17 @@ def floor_days(micros: Column) -> Column:
 def minus_one_year(ts: Column) -> Column:
     """One calendar year earlier, keeping the time of day; 29 February maps to 28 February."""
     return ts - F.expr("INTERVAL 1 YEAR")
+
+
+def hour_start(ts: Column) -> Column:
+    """Start of the clock hour of a wall-clock time, computed without any time zone.
+
+    ``date_trunc`` and ``date_format`` pass through the session time zone and move wall-clock
+    times that fall into a daylight-saving gap; the time's own text keeps it as written.
+    """
+    return F.to_timestamp_ntz(F.concat(F.substring(ts.cast("string"), 1, 13), F.lit(":00:00")))
+
+
+def month_text(ts: Column) -> Column:
+    """Calendar month of a wall-clock time as ``YYYY-MM``, without any time zone."""
+    return F.substring(ts.cast("string"), 1, 7)

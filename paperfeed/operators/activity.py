@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paperfeed.functions.times import lenient_time
+from paperfeed.functions.times import lenient_time, month_text
 
 
 def paper_vote_counts(ratings: DataFrame, implicit: DataFrame) -> DataFrame:
@@ -97,7 +97,7 @@ def monthly_active_users(ratings: DataFrame, implicit: DataFrame) -> DataFrame:
     def monthly(df: DataFrame, src: int) -> DataFrame:
         t = lenient_time(F.col("time"))
         return (
-            df.select(F.date_format(t, "yyyy-MM").alias("month"), "user_id")
+            df.select(month_text(t).alias("month"), "user_id")
             .where(F.col("month").isNotNull() & F.col("user_id").isNotNull())
             .groupBy("month", "user_id")
             .agg(F.count(F.lit(1)).alias("n"))

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paperfeed.functions.ids import vote_token
-from paperfeed.functions.times import MICROS_PER_SECOND, micros_between
+from paperfeed.functions.times import MICROS_PER_SECOND, epoch_micros, micros_between
 from paperfeed.settings import SESSION_BUCKET_SECONDS, UNDATED_CHUNK_ROWS
 
 ONE_HOUR_MICROS = 3600 * MICROS_PER_SECOND
@@ -36,10 +36,6 @@ def check_gap(gap_seconds: float) -> float:
     return gap_seconds
 
 
-def _epoch() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def _floor_div(x: Column, d: int) -> Column:
     return ((x - F.pmod(x, F.lit(d))) / F.lit(d)).cast("long")
 
@@ -58,13 +54,14 @@ def _number_sessions(
     bucket = ["user_id", "_hb", "_cb"]
     rows = (
         filled.where(F.col("user_id").isNotNull())
-        .withColumn("_hb", _floor_div(micros_between(_epoch(), F.col("time")), bucket_seconds * MICROS_PER_SECOND))
+        .withColumn("_us", epoch_micros(F.col("time")))
+        .withColumn("_hb", _floor_div(F.col("_us"), bucket_seconds * MICROS_PER_SECOND))
         .withColumn("_cb", F.when(F.col("undated"), _floor_div(F.col("seq"), undated_chunk)).otherwise(F.lit(-1)))
     )
 
     w_in = Window.partitionBy(*bucket).orderBy("time", "seq")
     running = w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("_step_in", micros_between(F.lag("time").over(w_in), F.col("time"))).withColumn(
+    rows = rows.withColumn("_step_in", F.col("_us") - F.lag("_us").over(w_in)).withColumn(
         "_rn_in", F.row_number().over(w_in)
     )
     for name, limit in limits_us.items():
@@ -72,15 +69,15 @@ def _number_sessions(
         rows = rows.withColumn(f"_si_{name}", F.sum(starts).over(running))
 
     summary = rows.groupBy(*bucket).agg(
-        F.min("time").alias("_first_t"),
-        F.max("time").alias("_last_t"),
+        F.min("_us").alias("_first_t"),
+        F.max("_us").alias("_last_t"),
         F.count(F.lit(1)).alias("_n"),
         *[F.max(f"_si_{name}").alias(f"_st_{name}") for name in limits_us],
     )
     w_user = Window.partitionBy("user_id").orderBy("_hb", "_cb")
     before = w_user.rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.withColumn(
-        "_first_step", micros_between(F.lag("_last_t").over(w_user), F.col("_first_t"))
+        "_first_step", F.col("_first_t") - F.lag("_last_t").over(w_user)
     ).withColumn("_rows_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     for name, limit in limits_us.items():
         first_start = (F.col("_first_step").isNull() | (F.col("_first_step") > F.lit(limit))).cast("long")
@@ -102,7 +99,7 @@ def _number_sessions(
         .withColumn("gap_seconds", step / F.lit(float(MICROS_PER_SECOND)))
         .withColumn("row_no", F.col("_rows_before") + F.col("_rn_in"))
     )
-    helpers = ["_step_in", "_rn_in", "_first_step", "_rows_before"]
+    helpers = ["_us", "_step_in", "_rn_in", "_first_step", "_rows_before"]
     for name in limits_us:
         run = F.col(f"_sb_{name}") + F.col(f"_fs_{name}") + F.col(f"_si_{name}")
         out = out.withColumn(name, F.when(F.col("undated"), F.lit(0).cast("long")).otherwise(run))
