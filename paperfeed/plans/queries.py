@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperfeed import settings
-from paperfeed.operators import activity, categories, cleaning, enrichment, graph, sessions, users, vote_stats
+from paperfeed.operators import (
+    activity, categories, cleaning, enrichment, graph, recommend, sessions, users, vote_stats,
+)
 from paperfeed.plans import batch
 from paperfeed.plans.inputs import Tables
 from paperfeed.plans.resolvers import archive_from_identifier
@@ -396,3 +398,13 @@ def resolve_categories_batched(spark: SparkSession, data_dir: str) -> DataFrame:
 def co_vote_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of users linked through papers they both upvoted."""
     return graph.co_vote_components(Tables(spark, data_dir).ratings())
+
+
+# Recommendations ------------------------------------------------------------------------
+
+def paper_recommendations(
+    spark: SparkSession, data_dir: str, k: int = recommend.DEFAULT_TOP_K, groups: int = recommend.DEFAULT_GROUPS
+) -> DataFrame:
+    """Each user's ``k`` best unseen papers by the feedback of the users most like them."""
+    t = Tables(spark, data_dir)
+    return recommend.paper_recommendations(t.ratings(), t.implicit(), k=k, groups=groups)
