@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from paperfeed import settings
 from paperfeed.operators import (
-    activity, categories, cleaning, enrichment, graph, recommend, sessions, users, vote_stats,
+    activity, categories, cleaning, enrichment, graph, recommend, sessions, upvotes, users, vote_stats,
 )
 from paperfeed.plans import batch
 from paperfeed.plans.inputs import Tables
@@ -408,3 +408,9 @@ def paper_recommendations(
     """Each user's ``k`` best unseen papers by the feedback of the users most like them."""
     t = Tables(spark, data_dir)
     return recommend.paper_recommendations(t.ratings(), t.implicit(), k=k, groups=groups)
+
+
+def upvote_model(spark: SparkSession, data_dir: str, test_share: float = upvotes.TEST_SHARE) -> DataFrame:
+    """Up-or-down predictions for the latest votes from a model trained on the earlier ones."""
+    t = Tables(spark, data_dir)
+    return upvotes.upvote_model(t.filled_votes(), t.implicit(), t.catalog(), test_share)
