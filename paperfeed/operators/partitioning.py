@@ -8,6 +8,8 @@ from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paperfeed.settings import shared_dir
+
 
 def spread(df: DataFrame) -> DataFrame:
     """Spread a small input over all cores before CPU-heavy per-row work.
@@ -42,13 +44,19 @@ def group_ranks(
     a window over those summaries (one row per partition a group spans) gives every run its
     offset. ``order`` must end with a unique key, so that positions are deterministic.
     With no ``groups`` the result is a dense global numbering.
+
+    The numbered rows are stored once in the shared checkpoint folder: the range bounds come
+    from sampling, so the rows and their summary must read one copy rather than two
+    recomputations that might split the order differently.
     """
+    shared_dir(df.sparkSession)
     gcols = [F.col(g) for g in groups]
     keyed = (
         df.repartitionByRange(*gcols, *order)
         .sortWithinPartitions(*gcols, *order)
         .withColumn("_pos", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_pos"), 33))
+        .checkpoint()
     )
     runs = keyed.groupBy(*groups, "_part").agg(
         F.min("_pos").alias("_first_pos"), F.count(F.lit(1)).alias("_n")

@@ -29,6 +29,21 @@ def test_group_ranks_match_sorting(spark):
     assert (merged["rank"] == merged["rank_exp"]).all()
 
 
+def test_group_ranks_do_not_rely_on_exchange_reuse(spark):
+    rows = [(i % 3, (i * 7919) % 1000, f"q{i:05d}") for i in range(2000)]
+    df = spark.createDataFrame(rows, "g int, score int, id string").repartition(5)
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = group_ranks(df, ["g"], [F.desc("score"), F.asc("id")]).toPandas()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    exp = pd.DataFrame(rows, columns=["g", "score", "id"]).sort_values(["g", "score", "id"], ascending=[True, False, True])
+    exp["rank_exp"] = exp.groupby("g").cumcount() + 1
+    merged = got.merge(exp, on=["g", "score", "id"])
+    assert len(merged) == len(rows)
+    assert (merged["rank"] == merged["rank_exp"]).all()
+
+
 def test_group_ranks_without_groups_is_dense(spark):
     df = spark.createDataFrame([(f"x{i % 500:04d}",) for i in range(500)], "k string")
     got = sorted(r["rank"] for r in group_ranks(df, [], [F.col("k")]).collect())
