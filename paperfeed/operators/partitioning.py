@@ -15,18 +15,22 @@ def spread(df: DataFrame) -> DataFrame:
     """Spread a small input over all cores before CPU-heavy per-row work.
 
     A scan yields roughly one partition per file block, so fewer partitions than the
-    cluster's default parallelism means the input is small and a round-robin exchange costs
-    little. Large inputs are returned unchanged and keep their scan parallelism, and so is any
-    input when the session cannot report partition counts (a remote Spark Connect session).
+    cluster's default parallelism means the input is small and an exchange costs little.
+    Logs are hashed on their unique ``seq``: as deterministic on a retry as a round-robin
+    exchange, without the local sort that makes round-robin deterministic. Large inputs are
+    returned unchanged and keep their scan parallelism, and so is any input when the session
+    cannot report partition counts (a remote Spark Connect session).
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
         partitions = df.rdd.getNumPartitions()
     except (PySparkNotImplementedError, AttributeError):
         return df
-    if partitions < cores:
-        return df.repartition(cores)
-    return df
+    if partitions >= cores:
+        return df
+    if "seq" in df.columns:
+        return df.repartition(cores, "seq")
+    return df.repartition(cores)
 
 
 def group_ranks(
