@@ -157,3 +157,4 @@ def test_paper_recommendations_on_odd_tables(spark, data_root):
         assert rows["arxiv_id"].is_unique
         assert list(rows.sort_values("rank")["score"]) == sorted(rows["score"], reverse=True)
     assert (got["score"] > 0).all()
+
