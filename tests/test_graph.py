@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from paperfeed.operators.graph import co_vote_components, upvote_edges
+from paperfeed.operators.graph import co_vote_components, connected_components, upvote_edges
 from paperfeed.plans.inputs import Tables
 
 
@@ -65,3 +65,20 @@ def test_matches_union_find_on_tables(spark, data_root, folder):
     ratings = Tables(spark, f"{data_root}/{folder}").ratings()
     check(co_vote_components(ratings), ratings)
     assert co_vote_components(ratings).where(F.col("component") > F.col("user_id")).isEmpty()
+
+
+def test_long_chain_with_small_ids_at_both_ends(spark):
+    """1,000 users in a row, low IDs at the ends and high IDs in the middle, are one component."""
+    n = 1000
+    ids = [2 * i if i < n // 2 else 2 * (n - i) - 1 for i in range(n)]
+    edges = spark.createDataFrame(list(zip(ids, ids[1:])), "a long, b long")
+    rounds = []
+    got = connected_components(edges, on_round=rounds.append).collect()
+    assert len(got) == n and {r.component for r in got} == {min(ids)}
+    assert len(rounds) < 30
+
+
+def test_components_of_odd_edges(spark):
+    edges = spark.createDataFrame([(5, 5), (None, 1), (7, 8), (8, 7), (8, 9), (8, 9)], "a long, b long")
+    assert {tuple(r) for r in connected_components(edges).collect()} == {(5, 5), (7, 7), (8, 7), (9, 7)}
+    assert connected_components(edges.limit(0)).count() == 0
