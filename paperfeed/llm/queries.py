@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from paperfeed.llm import bpe, exact_search, mixing, secrets, toxicity, warc
 from paperfeed.llm.near_duplicates import near_duplicate_groups
+from paperfeed.llm.repeated_passages import remove_repeats
 from paperfeed.settings import run_dir
 
 
@@ -83,3 +84,14 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("response.type").alias("record_type"),
         F.when(F.col("response.refers_to").isNotNull(), page("response.refers_to")).cast("long").alias("refers_to"),
     )
+
+
+def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats earlier ones, and a digest of what is left."""
+    return remove_repeats(table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate("removed", F.lit(0).cast("long"), lambda sum, r: sum + r["end"] - r["start"]).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
