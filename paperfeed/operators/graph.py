@@ -9,8 +9,7 @@ the component's size, chains included.
 A node may hold a large share of all edges. Its smallest neighbour comes from a grouped ``min``
 with map-side partial aggregation; the minima are stored before they are joined back, so that
 both sides of the join are exchanged and adaptive execution can split a hot node. Each round is
-checkpointed to the shared checkpoint folder, which keeps the lineage short and survives lost
-executors.
+stored in the shared folder, which keeps the lineage short and survives lost executors.
 """
 
 from __future__ import annotations
@@ -18,12 +17,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperfeed.settings import shared_dir
+from paperfeed.sources.stores import stored
 
 
 def _with_smallest(pairs: DataFrame) -> DataFrame:
     """Add ``m``, the smallest ``v`` of each ``u``."""
-    smallest = pairs.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
+    smallest = stored(pairs.groupBy("u").agg(F.min("v").alias("m")), "components")
     return pairs.join(smallest, "u")
 
 
@@ -58,15 +57,14 @@ def connected_components(edges: DataFrame, on_round=None) -> DataFrame:
     Self-loops make a node known without linking it; edges with a null end are ignored.
     ``on_round`` is called after each round with the number of rounds so far.
     """
-    shared_dir(edges.sparkSession)
     a, b = edges.columns[:2]
     edges = edges.select(F.col(a).alias("u"), F.col(b).alias("v")).where("u IS NOT NULL AND v IS NOT NULL").distinct()
-    edges = edges.checkpoint()
+    edges = stored(edges, "components")
     stars = edges.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
-    stars = stars.checkpoint()
+    stars = stored(stars, "components")
     before, rounds = _fingerprint(stars), 0
     while before[0]:
-        stars = _small_star(_large_star(stars).checkpoint()).checkpoint()
+        stars = stored(_small_star(stored(_large_star(stars), "components")), "components")
         rounds += 1
         if on_round:
             on_round(rounds)
@@ -99,17 +97,15 @@ def user_components(edges: DataFrame) -> DataFrame:
     Every upvoter of a paper is linked to the paper's smallest upvoter, so a paper adds one edge
     per upvoter rather than one per pair of upvoters.
     """
-    shared_dir(edges.sparkSession)
-    smallest = edges.groupBy("arxiv_id").agg(F.min("user_id").alias("_first")).checkpoint()
+    smallest = stored(edges.groupBy("arxiv_id").agg(F.min("user_id").alias("_first")), "components")
     links = edges.join(smallest, "arxiv_id").select("user_id", "_first")
     return connected_components(links).select(F.col("node").alias("user_id"), F.col("component").alias("label"))
 
 
 def co_vote_components(ratings: DataFrame) -> DataFrame:
     """Per user with an upvote: its component (smallest user ID) and the component's sizes."""
-    shared_dir(ratings.sparkSession)
-    edges = upvote_edges(ratings).checkpoint()
-    labels = user_components(edges).checkpoint()
+    edges = stored(upvote_edges(ratings), "components")
+    labels = stored(user_components(edges), "components")
     users = labels.groupBy("label").agg(F.count(F.lit(1)).alias("users_in_component"))
     # A paper belongs to one component, that of any of its upvoters.
     papers = (
@@ -119,7 +115,7 @@ def co_vote_components(ratings: DataFrame) -> DataFrame:
         .groupBy("label")
         .agg(F.count(F.lit(1)).alias("papers_in_component"))
     )
-    sizes = users.join(papers, "label").checkpoint()
+    sizes = stored(users.join(papers, "label"), "components")
     return labels.join(sizes, "label").select(
         "user_id", F.col("label").alias("component"), "users_in_component", "papers_in_component"
     )

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from paperfeed.settings import run_dir
+
 
 def write_table(df: DataFrame, path: str, sort_within: Sequence[str] = ()) -> None:
     """Overwrite ``path`` with ``df`` as Parquet.
@@ -36,3 +38,14 @@ def load_with_fallback(spark: SparkSession, paths: Sequence[str], what: str = "t
             if not _missing(err):
                 raise
     raise FileNotFoundError(f"no stored {what} found at any of: {', '.join(paths)}")
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a fresh table under the shared folder and return the stored copy.
+
+    This computes ``df`` once and cuts its lineage. Iterative jobs prefer it to ``checkpoint()``,
+    which runs the plan twice and carries the plan's constraints on from round to round.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
