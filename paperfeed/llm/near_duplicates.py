@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from paperfeed.operators.graph import connected_components
 from paperfeed.operators.joins import broadcast_if_small
-from paperfeed.settings import shared_dir
+from paperfeed.sources.stores import stored
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -184,32 +184,30 @@ def near_duplicate_groups(
     one run. Null and empty texts are equal to each other, and a text without words is linked to
     equal texts only. Rows without an id are left out; a repeated id yields a row each time.
     """
-    shared_dir(docs.sparkSession)
+    keep = lambda df: stored(df, "near-duplicates")
     docs = docs.where(F.col(id_col).isNotNull())
-    sketched = sketch(docs, id_col, text_col).checkpoint()
-    texts = sketched.groupBy("digest").agg(F.min("id").alias("text_id"), F.first("bands").alias("bands")).checkpoint()
+    sketched = keep(sketch(docs, id_col, text_col))
+    texts = keep(sketched.groupBy("digest").agg(F.min("id").alias("text_id"), F.first("bands").alias("bands")))
 
     entries = texts.select(F.col("text_id").alias("id"), F.explode("bands").alias("key"))
-    shared = entries.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key").checkpoint()
-    members = entries.join(shared, "key").checkpoint()
+    shared = keep(entries.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"))
+    members = keep(entries.join(shared, "key"))
 
-    compared = broadcast_if_small(members.select("id").distinct().checkpoint())
-    sets = shingle_sets(
-        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(compared, "id")
-    ).dropDuplicates(["id"]).checkpoint()
+    compared = keep(members.select("id").distinct())
+    to_compare = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(broadcast_if_small(compared), "id")
+    sets = keep(shingle_sets(to_compare).dropDuplicates(["id"]))
 
     links = None
-    labels = members.select("id").distinct().withColumn("label", F.col("id"))
+    labels = compared.withColumn("label", F.col("id"))
     turn = 0
     while True:
         named = members.join(labels, "id")
         order = F.xxhash64("id", F.lit(turn)) if turn else F.lit(0).cast("long")
-        heads = (
+        heads = keep(
             named.groupBy("key")
             .agg(F.min(F.struct(order.alias("o"), "id", "label")).alias("head"), F.min("label").alias("lo"), F.max("label").alias("hi"))
             .where("lo < hi")
             .select("key", F.col("head.id").alias("head"), F.col("head.label").alias("head_label"))
-            .checkpoint()
         )
         pairs = (
             named.join(heads, "key")
@@ -217,7 +215,7 @@ def near_duplicate_groups(
             .select(F.least("id", "head").alias("a"), F.greatest("id", "head").alias("b"))
             .distinct()
         )
-        found = similar_pairs(pairs, sets, min_similarity).checkpoint()
+        found = keep(similar_pairs(pairs, sets, min_similarity))
         turn += 1
         if found.isEmpty():
             if turn > 1:
@@ -225,12 +223,10 @@ def near_duplicate_groups(
             continue
         links = found if links is None else links.unionByName(found)
         components = connected_components(links).select(F.col("node").alias("id"), F.col("component").alias("label"))
-        labels = (
-            members.select("id").distinct().join(components, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
-        ).checkpoint()
+        labels = keep(compared.join(components, "id", "left").select("id", F.coalesce("label", "id").alias("label")))
 
     groups = texts.select("digest", "text_id").join(labels.withColumnRenamed("id", "text_id"), "text_id", "left")
-    groups = groups.select("digest", "text_id", F.coalesce("label", "text_id").alias("group_id")).checkpoint()
+    groups = keep(groups.select("digest", "text_id", F.coalesce("label", "text_id").alias("group_id")))
     return sketched.select("digest", F.col("id").alias(id_col)).join(groups, "digest").select(id_col, "text_id", "group_id")
 
 

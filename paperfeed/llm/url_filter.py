@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paperfeed.settings import shared_dir
+from paperfeed.sources.stores import stored
 
 #: Bits per listed URL; blocks of four words of 64 bits; the most blocks, about 3 MB in all. A list
 #: beyond the size that this serves only lets more false positives through to the exact join.
@@ -117,8 +117,7 @@ def judge_urls(
     is that of a URL in the first column of ``listed``, else allowed. A null URL and one without
     ``://`` have an empty host and path and are allowed. Repeated rows stay.
     """
-    shared_dir(pages.sparkSession)
-    listed = listed.select(canonical(listed[listed.columns[0]]).alias("url")).where("url IS NOT NULL").distinct().checkpoint()
+    listed = stored(listed.select(canonical(listed[listed.columns[0]]).alias("url")).where("url IS NOT NULL").distinct(), "listed-urls")
     blocks = min(MAX_BLOCKS, max(1, math.ceil(listed.count() * BITS_PER_URL / (64 * WORDS))))
 
     url = F.col(url_col)
