@@ -15,6 +15,7 @@ import json
 import re
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -152,8 +153,8 @@ def redact(docs: DataFrame, text_col: str = "text", mask: str = "[SECRET]") -> D
             at = max(at, end)
         return "".join([*out, text[at:]]) if out else text
 
-    def run(texts: Iterator) -> Iterator:
-        for series in texts:
-            yield series.map(cover, na_action="ignore")
+    @F.pandas_udf("string")
+    def masked(texts: pd.Series) -> pd.Series:
+        return texts.map(cover, na_action="ignore")
 
-    return docs.withColumn(text_col, F.pandas_udf(run, "string", F.PandasUDFType.SCALAR_ITER)(F.col(text_col)))
+    return docs.withColumn(text_col, masked(text_col))
