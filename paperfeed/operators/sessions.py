@@ -28,6 +28,9 @@ from paperfeed.settings import SESSION_BUCKET_SECONDS, UNDATED_CHUNK_ROWS
 
 ONE_HOUR_MICROS = 3600 * MICROS_PER_SECOND
 
+# Sessions of one user whose histories are written by one task.
+HISTORY_BLOCK_SESSIONS = 256
+
 
 def check_gap(gap_seconds: float) -> float:
     """Reject a threshold of zero or less before any job starts."""
@@ -139,19 +142,21 @@ def assign_sessions(filled: DataFrame, gap_seconds: float = 3600) -> DataFrame:
 def _sorted_ids(cond: Column) -> Column:
     """IDs of the matching rows of a group, in ``(time, seq)`` order, joined by spaces."""
     item = F.when(cond & F.col("arxiv_id").isNotNull(), F.struct("time", "seq", "arxiv_id"))
-    return F.array_join(F.transform(F.array_sort(F.collect_list(item)), lambda s: s["arxiv_id"]), " ")
+    ids = F.transform(F.array_sort(F.collect_list(item)), lambda s: s["arxiv_id"])
+    return F.when(F.size(ids) > 0, F.array_join(ids, " "))
 
 
 def _sorted_tokens() -> Column:
     item = F.when(F.col("arxiv_id").isNotNull(), F.struct("time", "seq", vote_token(F.col("arxiv_id"), F.col("rating")).alias("tok")))
-    return F.array_join(F.transform(F.array_sort(F.collect_list(item)), lambda s: s["tok"]), " ")
+    tokens = F.transform(F.array_sort(F.collect_list(item)), lambda s: s["tok"])
+    return F.when(F.size(tokens) > 0, F.array_join(tokens, " "))
 
 
 def _join_parts(field: str) -> Column:
-    """Join the non-empty partial strings of a session in bucket order; null when none."""
+    """Join the partial lists of a session in bucket order; null when none holds an item."""
     parts = F.transform(F.array_sort(F.collect_list(F.struct("_hb", "_cb", F.col(field).alias("s")))), lambda p: p["s"])
-    joined = F.array_join(F.filter(parts, lambda s: s != F.lit("")), " ")
-    return F.nullif(joined, F.lit(""))
+    filled = F.filter(parts, lambda s: s.isNotNull())
+    return F.when(F.size(filled) > 0, F.array_join(filled, " "))
 
 
 def session_summaries(sessionized: DataFrame, with_tokens: bool = True) -> DataFrame:
@@ -188,20 +193,25 @@ def add_history(summaries: DataFrame) -> DataFrame:
     """History of each session: tokens of all of the user's earlier sessions, null for the first.
 
     Every history repeats all earlier votes, so the output is quadratic in a user's session
-    count; the work is kept linear in that output. Per user, the tokens of all sessions are
-    joined once (a window over the whole partition is evaluated once), and each session takes
-    the prefix that ends where its own tokens begin, found from a running sum of lengths.
+    count; the work is kept linear in that output and spread over tasks. The tokens of all of a
+    user's sessions are joined into one text, linear in the user's votes. The sessions are cut
+    into blocks, each block gets a copy of the text, and each session takes the prefix that ends
+    where its own tokens begin, found from a running sum of lengths. Blocks of one user are
+    written by different tasks.
     """
     by_user = Window.partitionBy("user_id").orderBy("session_id")
-    upto = by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = by_user.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     own = F.coalesce(F.length("tokens") + F.lit(1), F.lit(0))
-    before = F.sum(own).over(upto) - own
-    everything = F.concat_ws(" ", F.collect_list("tokens").over(whole))
-    return summaries.withColumn("_before", before).withColumn(
-        "history",
-        F.when(F.col("_before") > 0, F.substring(everything, 1, F.col("_before") - 1)),
-    ).drop("_before")
+    placed = summaries.withColumn("_before", F.sum(own).over(by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - own)
+    placed = placed.withColumn("_block", F.floor((F.row_number().over(by_user) - 1) / HISTORY_BLOCK_SESSIONS))
+    parts = F.array_sort(F.collect_list(F.struct("session_id", "tokens")))
+    texts = (
+        summaries.groupBy("user_id")
+        .agg(F.concat_ws(" ", F.transform(parts, lambda p: p["tokens"])).alias("_all"), F.count(F.lit(1)).alias("_n"))
+        .withColumn("_block", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_n") - 1) / HISTORY_BLOCK_SESSIONS))))
+        .drop("_n")
+    )
+    history = F.when(F.col("_before") > 0, F.substring(F.col("_all"), F.lit(1), (F.col("_before") - 1).cast("int")))
+    return placed.join(texts, ["user_id", "_block"]).withColumn("history", history).select(*summaries.columns, "history")
 
 
 def session_votes(filled: DataFrame, gap_seconds: float = 3600) -> DataFrame:
@@ -228,11 +238,13 @@ def session_quality_report(filled: DataFrame, gap_seconds: float = 3600) -> Data
     should equal the rows in session 0.
     """
     rows = sessionize(filled, gap_seconds)
-    sessions = add_history(session_summaries(rows))
-    per_session = sessions.agg(
+    # A session has a history if an earlier session of its user holds a vote on a known paper.
+    sessions = rows.groupBy("user_id", "session_id").agg(F.count("arxiv_id").alias("votes"))
+    first = F.min(F.when(F.col("votes") > 0, F.col("session_id"))).over(Window.partitionBy("user_id"))
+    per_session = sessions.withColumn("first", first).agg(
         F.struct(
             F.count(F.lit(1)).alias("sessions"),
-            F.count_if(F.col("history").isNull()).alias("null_histories"),
+            F.count_if(F.col("first").isNull() | (F.col("session_id") <= F.col("first"))).alias("null_histories"),
         )
     ).scalar()
     return rows.agg(
@@ -273,6 +285,8 @@ def session_count_by_gap(filled: DataFrame, thresholds: Sequence[float]) -> Data
     """
     for t in thresholds:
         check_gap(t)
+    if len({int(t) for t in thresholds}) < len(thresholds):
+        raise ValueError(f"thresholds must differ in whole seconds: {thresholds}")
     limits = {f"_s{i}": int(round(t * MICROS_PER_SECOND)) for i, t in enumerate(thresholds)}
     numbered = _number_sessions(filled, limits, SESSION_BUCKET_SECONDS, UNDATED_CHUNK_ROWS)
     pairs = F.explode(F.array(*[

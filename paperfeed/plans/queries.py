@@ -186,6 +186,10 @@ def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return users.user_counts(Tables(spark, data_dir).filled_votes())
+
+
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile per voting user, built from the stored session and first-interaction tables."""
     return _profiles(spark, data_dir)
@@ -199,16 +203,17 @@ def user_vote_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_tenure(spark: SparkSession, data_dir: str, as_of: str = settings.DEFAULT_AS_OF) -> DataFrame:
     """Whole days from each profiled user's first interaction to ``as_of``."""
-    return users.user_tenure(_profiles(spark, data_dir), as_of)
+    return users.user_tenure(_counts(spark, data_dir), as_of)
 
 
 def user_lookup(spark: SparkSession, data_dir: str, user_id: int | None = None,
                 as_of: str = settings.DEFAULT_AS_OF) -> DataFrame:
     """One user's profile and tenure; without a user, the smallest profiled user ID."""
-    profiles = _profiles(spark, data_dir)
-    if user_id is None:
-        return users.user_lookup(profiles, profiles.select(F.min("user_id")).scalar(), as_of)
-    return users.user_lookup(profiles, user_id, as_of)
+    filled = Tables(spark, data_dir).filled_votes()
+    wanted = users.user_counts(filled).select(F.min("user_id")).scalar() if user_id is None else F.lit(user_id)
+    votes = filled.where(F.col("user_id") == wanted)
+    profile = users.user_profiles(sessions.session_votes(votes), users.first_interactions(votes))
+    return users.user_lookup(profile, wanted, as_of)
 
 
 def undated_vote_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,17 +232,17 @@ def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vote_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distribution statistics of per-user vote counts."""
-    return vote_stats.vote_statistics(_profiles(spark, data_dir))
+    return vote_stats.vote_statistics(_counts(spark, data_dir))
 
 
 def vote_statistics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vote statistics as display text."""
-    return vote_stats.vote_statistics_report(vote_stats.vote_statistics(_profiles(spark, data_dir)))
+    return vote_stats.vote_statistics_report(vote_stats.vote_statistics(_counts(spark, data_dir)))
 
 
 def approx_vote_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles of per-user vote counts."""
-    return vote_stats.approx_vote_count_quantiles(_profiles(spark, data_dir))
+    return vote_stats.approx_vote_count_quantiles(_counts(spark, data_dir))
 
 
 # Papers and activity ---------------------------------------------------------------------

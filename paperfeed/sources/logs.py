@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperfeed.functions.ids import clean_paper_id
+from paperfeed.operators.partitioning import group_ranks
 
 # The three logs that the log loader accepts, by dataset name.
 KNOWN_LOGS = ("rated_papers", "implicit_interactions", "abstract_sentences")
@@ -38,10 +39,17 @@ def _read_any(spark: SparkSession, path: str, fmt: str) -> DataFrame:
 
 
 def _with_seq(df: DataFrame) -> DataFrame:
-    """Keep an existing arrival order column, or number the rows in file order."""
+    """Keep an existing arrival order column, or number the rows from 0 by file name and position.
+
+    Spark reads large files first, so a partition's number says nothing about the order of files.
+    """
     if "seq" in df.columns:
         return df
-    return df.withColumn("seq", F.monotonically_increasing_id())
+    place = df.select("*", "_metadata.file_path", "_metadata.file_block_start").withColumn(
+        "_row", F.monotonically_increasing_id()
+    )
+    numbered = group_ranks(place, [], [F.col("file_path"), F.col("file_block_start"), F.col("_row")], "seq")
+    return numbered.select(*df.columns, (F.col("seq") - 1).alias("seq"))
 
 
 def read_ratings(spark: SparkSession, path: str, fmt: str = "parquet", clean: bool = True) -> DataFrame:
