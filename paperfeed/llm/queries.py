@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperfeed.llm import bpe, exact_search, mixing, secrets, toxicity, warc
+from paperfeed.llm import bpe, exact_search, graph_search, mixing, secrets, toxicity, warc
 from paperfeed.llm.near_duplicates import near_duplicate_groups
 from paperfeed.llm.repeated_passages import remove_repeats
 from paperfeed.settings import run_dir
@@ -61,6 +61,11 @@ def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_search.top_products(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
 
 
+def nearest_by_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors that the neighbour graph finds for every fiftieth vector."""
+    return graph_search.nearest_vectors(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents mixed so that each source weighs the square root of its size, in random order."""
     return mixing.mix_sources(table(spark, data_dir, "documents"))

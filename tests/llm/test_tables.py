@@ -8,7 +8,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from paperfeed.llm import exact_search, mixing, url_filter, warc
+from paperfeed.llm import exact_search, graph_search, mixing, url_filter, warc
 from paperfeed.settings import run_dir
 
 
@@ -79,3 +79,22 @@ def test_top_products_equal_brute_force(spark):
     }
     assert {tuple(r) for r in got} == expected
     assert exact_search.top_products(rows.limit(0), F.col("vec_id") % 50 == 0).count() == 0
+
+
+def test_nearest_vectors_equal_brute_force_on_small_tables(spark):
+    rnd = random.Random(5)
+    vectors = {i: [rnd.gauss(0, 1) for _ in range(6)] for i in range(90)}
+    vectors |= {i: [1.0, 2.0, 0.5, -1.0, 0.0, 3.0] for i in range(100, 160)}  # copies of one vector
+    odd = {200: None, 201: [0.1, None], 202: [float("nan")] * 6, 203: [0.0] * 6, 250: [1e200] * 6, 300: [0.5]}
+    rows = [(i, v, "x", 1) for i, v in [*vectors.items(), *odd.items(), (0, vectors[0]), (None, [1.0])]]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, node string, shard int")
+    kept = {i: np.array(v) for i, v in vectors.items()} | {250: np.ones(6), 300: np.eye(6)[0]}
+    got: dict[int, list] = {}
+    for r in sorted(graph_search.nearest_vectors(table, F.col("vec_id") % 50 == 0).collect()):
+        got.setdefault(r.query_id, []).append((r["rank"], r.vec_id, round(r.score, 9)))
+    assert set(got) == {0, 50, 100, 150, 250, 300}
+    for q, hits in got.items():
+        cosine = lambda v: round(float(v @ kept[q] / np.linalg.norm(v) / np.linalg.norm(kept[q])), 9)
+        best = sorted((-cosine(v), i) for i, v in kept.items() if i != q)[:5]
+        assert hits == [(rank + 1, i, -s) for rank, (s, i) in enumerate(best)]
+    assert graph_search.nearest_vectors(table.limit(0), F.col("vec_id") % 50 == 0).count() == 0
