@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paperfeed.functions.times import lenient_time, month_text
+from paperfeed.functions.times import MICROS_PER_SECOND, lenient_time, micros_between, month_text
+from paperfeed.operators.cleaning import lenient_times
 
 
 def paper_vote_counts(ratings: DataFrame, implicit: DataFrame) -> DataFrame:
@@ -168,3 +169,52 @@ def approx_heavy_papers(implicit: DataFrame, share: float = 0.01) -> DataFrame:
     total = rows.select(F.count(F.lit(1))).scalar()
     per_paper = rows.groupBy("arxiv_id").agg(F.count(F.lit(1)).cast("long").alias("interactions"))
     return per_paper.where(F.col("interactions") >= F.lit(share) * total)
+
+
+def monthly_retention(ratings: DataFrame, implicit: DataFrame) -> DataFrame:
+    """``cohort, month_no, users, active, rate``: how many users of a starting month come back later.
+
+    A user starts in the calendar month of their first dated row in either log. Each cohort has a row
+    for every month up to the latest one in the logs, also for months without any active user.
+    """
+    def months(log: DataFrame) -> DataFrame:
+        month = F.year("time") * 12 + F.month("time") - 1
+        return lenient_times(log).where(F.col("user_id").isNotNull()).select("user_id", month.alias("month"))
+
+    users = months(ratings).unionByName(months(implicit)).groupBy("user_id").agg(
+        F.min("month").alias("cohort"), F.collect_set("month").alias("months")
+    )
+    active = users.select("cohort", F.explode("months").alias("month")).groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("n"))
+    latest = active.select(F.max("month")).scalar()
+    by_month = F.map_from_entries(F.collect_list(F.struct("month", "n")))
+    grid = active.groupBy("cohort").agg(by_month.alias("n")).select("cohort", "n", F.explode(F.sequence("cohort", latest)).alias("month"))
+    return grid.select(
+        F.format_string("%04d-%02d", F.floor(F.col("cohort") / 12), F.col("cohort") % 12 + 1).alias("cohort"),
+        (F.col("month") - F.col("cohort")).alias("month_no"),
+        F.try_element_at("n", F.col("cohort")).alias("users"),
+        F.coalesce(F.try_element_at("n", F.col("month")), F.lit(0)).cast("long").alias("active"),
+    ).withColumn("rate", F.col("active") / F.col("users"))
+
+
+def reads_before_votes(ratings: DataFrame, implicit: DataFrame) -> DataFrame:
+    """For every dated vote, how often and when last its user had opened the paper by then.
+
+    Rows without a user, paper or time drop. Opens at the same instant are counted before the
+    window, so repeated ones do not pile up in one task.
+    """
+    def dated(log: DataFrame) -> DataFrame:
+        return lenient_times(log).where(F.col("user_id").isNotNull() & F.col("arxiv_id").isNotNull())
+
+    keys = ["user_id", "arxiv_id", "time"]
+    opens = dated(implicit).groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).withColumn("opened", F.col("time"))
+    rows = dated(ratings).select("seq", *keys).unionByName(opens, allowMissingColumns=True)
+    so_far = Window.partitionBy("user_id", "arxiv_id").orderBy("time")  # includes rows of the same instant
+    return (
+        rows.withColumn("reads", F.coalesce(F.sum("n").over(so_far), F.lit(0)).cast("long"))
+        .withColumn("last_read", F.max("opened").over(so_far))
+        .where(F.col("n").isNull())
+        .select(
+            "seq", "arxiv_id", "user_id", "time", "reads", "last_read",
+            (micros_between(F.col("last_read"), F.col("time")) / MICROS_PER_SECOND).alias("seconds_since_read"),
+        )
+    )

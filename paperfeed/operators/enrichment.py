@@ -80,6 +80,22 @@ def missing_from_catalog(papers: DataFrame, catalog: DataFrame) -> DataFrame:
     return papers.join(catalog.select("arxiv_id").distinct(), "arxiv_id", "left_anti")
 
 
+def merge_answers(papers: DataFrame, waiting: DataFrame, answers: DataFrame) -> DataFrame:
+    """``arxiv_id, category, source``: the category table completed by a lookup service's answers.
+
+    ``waiting`` holds the IDs that the catalog lacks; only they take an answer, of several the
+    non-null one at the lowest ``pos``. ``source`` is ``catalog``, ``lookup`` or, without an answer,
+    ``none``. Merging the same answers again gives the same table.
+    """
+    best = answers.where(F.col("category").isNotNull()).groupBy("arxiv_id").agg(F.min_by("category", "pos").alias("_answer"))
+    waiting = waiting.select("arxiv_id").join(best, "arxiv_id", "left").withColumn("_waits", F.lit(True))
+    return papers.join(waiting, "arxiv_id", "left").select(
+        "arxiv_id",
+        F.when(F.col("_waits"), F.col("_answer")).otherwise(F.col("category")).alias("category"),
+        F.when(F.col("_waits").isNull(), "catalog").when(F.col("_answer").isNotNull(), "lookup").otherwise("none").alias("source"),
+    )
+
+
 # A resolver takes a list of paper IDs and returns (arxiv_id, category) pairs in any order; it
 # may omit IDs it cannot resolve. It raises a retryable error for transient failures.
 Resolver = Callable[[list[str]], Iterable[tuple[str, str]]]

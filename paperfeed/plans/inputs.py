@@ -10,35 +10,39 @@ from paperfeed.sources import logs
 
 
 class Tables:
-    """The raw tables found in ``data_dir``, each read on demand with its fixed schema."""
+    """The raw tables found in ``data_dir``, each read on demand with its fixed schema.
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+    ``fmt`` is ``parquet`` or ``csv``; a table is the file or folder ``<name>.<fmt>``.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet") -> None:
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
+        self.fmt = fmt
 
     def path(self, name: str) -> str:
-        return logs.table_path(self.data_dir, name)
+        return logs.table_path(self.data_dir, name, self.fmt)
 
     def ratings(self, clean: bool = True) -> DataFrame:
-        return logs.read_ratings(self.spark, self.path("rated_papers"), clean=clean)
+        return logs.read_ratings(self.spark, self.path("rated_papers"), self.fmt, clean=clean)
 
     def implicit(self, clean: bool = True) -> DataFrame:
-        return logs.read_implicit(self.spark, self.path("implicit_interactions"), clean=clean)
+        return logs.read_implicit(self.spark, self.path("implicit_interactions"), self.fmt, clean=clean)
 
     def catalog(self) -> DataFrame:
-        return logs.read_catalog(self.spark, self.path("paper_catalog"))
+        return logs.read_catalog(self.spark, self.path("paper_catalog"), self.fmt)
 
     def abstract_sentences(self) -> DataFrame:
-        return logs.read_abstract_sentences(self.spark, self.path("abstract_sentences"))
+        return logs.read_abstract_sentences(self.spark, self.path("abstract_sentences"), self.fmt)
 
     def archive_fields(self) -> DataFrame:
-        return logs.read_archive_fields(self.spark, self.path("archive_fields"))
+        return logs.read_archive_fields(self.spark, self.path("archive_fields"), self.fmt)
 
     def lookup_ids(self) -> DataFrame:
-        return logs.read_lookup_ids(self.spark, self.path("lookup_ids"))
+        return logs.read_lookup_ids(self.spark, self.path("lookup_ids"), self.fmt)
 
     def lookup_categories(self) -> DataFrame:
-        return logs.read_lookup_categories(self.spark, self.path("lookup_categories"))
+        return logs.read_lookup_categories(self.spark, self.path("lookup_categories"), self.fmt)
 
     def filled_votes(self) -> DataFrame:
         """Votes with cleaned IDs, strictly parsed times and null times set to the sentinel."""

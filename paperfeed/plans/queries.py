@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from paperfeed import settings
 from paperfeed.operators import (
-    activity, categories, cleaning, enrichment, graph, recommend, sessions, upvotes, users, vote_stats,
+    activity, categories, cleaning, enrichment, graph, keywords, recommend, sessions, upvotes, users, vote_stats,
 )
 from paperfeed.plans import batch
 from paperfeed.plans.inputs import Tables
@@ -195,6 +195,16 @@ def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return _profiles(spark, data_dir)
 
 
+def stored_profile_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reader's stored voter profile; ``found`` is false for readers without one."""
+    readers = Tables(spark, data_dir).implicit().where(F.col("user_id").isNotNull()).select("user_id").distinct()
+    profiles = _profiles(spark, data_dir).withColumn("found", F.lit(True))
+    return readers.join(profiles, "user_id", "left").select(
+        "user_id", F.coalesce("found", F.lit(False)).alias("found"),
+        "positive_papers", "negative_papers", "upvotes", "downvotes", "first_interaction",
+    )
+
+
 def user_vote_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's session lists folded into one upvote and one downvote list."""
     stored = sessions.session_votes(Tables(spark, data_dir).filled_votes())
@@ -279,6 +289,23 @@ def monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.monthly_active_users(t.ratings(), t.implicit())
 
 
+def monthly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users of each starting month who are active in every later month."""
+    t = Tables(spark, data_dir)
+    return activity.monthly_retention(t.ratings(), t.implicit())
+
+
+def reads_before_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every dated vote, how often and when last the voter had opened the paper."""
+    t = Tables(spark, data_dir)
+    return activity.reads_before_votes(t.ratings(), t.implicit())
+
+
+def paper_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most telling words of every abstract."""
+    return keywords.paper_keywords(Tables(spark, data_dir).abstract_sentences())
+
+
 def approx_distinct_papers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct papers per log and over both."""
     t = Tables(spark, data_dir)
@@ -304,6 +331,12 @@ def paper_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out.categories)
 
 
+def paper_categories_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The paper-category table, completed by the lookup service's stored answers."""
+    path = batch.complete_paper_categories(Tables(spark, data_dir), settings.run_dir(spark, "papers"))
+    return spark.read.parquet(path)
+
+
 def distinct_papers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct cleaned paper ID of both logs with its earliest ``(src, seq)`` appearance."""
     t = Tables(spark, data_dir)

@@ -18,9 +18,9 @@ from paperfeed.operators.partitioning import group_ranks
 KNOWN_LOGS = ("rated_papers", "implicit_interactions", "abstract_sentences")
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Path of table ``name`` inside a data folder."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
+    """Path of table ``name`` inside a data folder; its ending is the format."""
+    return f"{data_dir.rstrip('/')}/{name}.{fmt}"
 
 
 def _read_any(spark: SparkSession, path: str, fmt: str) -> DataFrame:
@@ -99,28 +99,28 @@ def read_catalog(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     )
 
 
-def read_archive_fields(spark: SparkSession, path: str) -> DataFrame:
+def read_archive_fields(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Subject taxonomy: archive code to main field."""
-    return spark.read.parquet(path).select(
+    return _read_any(spark, path, fmt).select(
         F.col("archive").cast("string"), F.col("field").cast("string")
     )
 
 
-def read_lookup_ids(spark: SparkSession, path: str) -> DataFrame:
+def read_lookup_ids(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """IDs sent to a category lookup service, with their request positions."""
-    return spark.read.parquet(path).select(F.col("pos").cast("long"), F.col("arxiv_id").cast("string"))
+    return _read_any(spark, path, fmt).select(F.col("pos").cast("long"), F.col("arxiv_id").cast("string"))
 
 
-def read_lookup_categories(spark: SparkSession, path: str) -> DataFrame:
+def read_lookup_categories(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The lookup service's answers, aligned with the request list by position."""
-    return spark.read.parquet(path).select(F.col("pos").cast("long"), F.col("category").cast("string"))
+    return _read_any(spark, path, fmt).select(F.col("pos").cast("long"), F.col("category").cast("string"))
 
 
 def load_log(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Load one of the known logs by dataset name; any other name is rejected."""
     if name not in KNOWN_LOGS:
         raise ValueError(f"unknown dataset {name!r}; valid names are: {', '.join(KNOWN_LOGS)}")
-    path = table_path(data_dir, name) if fmt == "parquet" else f"{data_dir.rstrip('/')}/{name}.csv"
+    path = table_path(data_dir, name, fmt)
     if name == "rated_papers":
         return read_ratings(spark, path, fmt)
     if name == "implicit_interactions":

@@ -20,16 +20,22 @@ from collections.abc import Iterable
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Manifest bucket value that only marks a version as committed.
 VERSION_MARK = -1
+# What `latest` gives while no version is committed.
+NO_VERSION = -1
 
 
 class VersionedTable:
     """Bucketed copy-on-write table under ``root``: ``root/v=<n>/key_bucket=<b>`` holds bucket ``b`` of version ``n``."""
 
-    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int = 64) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, key: str, schema: StructType | str, buckets: int = 64
+    ) -> None:
         self.spark = spark
+        self.schema = schema
         self.root = root.rstrip("/")
         self.key = key
         self.buckets = buckets
@@ -52,36 +58,35 @@ class VersionedTable:
                 return None
             raise
 
-    def latest(self, before: int | None = None) -> int | None:
-        """Newest committed version, optionally only among versions older than ``before``."""
+    def latest(self, before: int | None = None) -> int:
+        """Newest committed version, optionally only among versions older than ``before``.
+
+        ``NO_VERSION`` when there is none; reading that version gives an empty table.
+        """
         manifest = self._manifest()
         if manifest is None:
-            return None
+            return NO_VERSION
         if before is not None:
             manifest = manifest.where(F.col("version") < before)
-        return manifest.agg(F.max("version")).first()[0]
+        return manifest.agg(F.coalesce(F.max("version"), F.lit(NO_VERSION))).first()[0]
 
-    def read(self, version: int | None = None, buckets: Iterable[int] | None = None) -> DataFrame | None:
+    def read(self, version: int | None = None, buckets: Iterable[int] | None = None) -> DataFrame:
         """Rows as of ``version`` (newest by default), optionally only from some buckets.
 
-        Returns None when no version is committed or no chosen bucket holds rows.
+        The result is empty when no version is committed or no chosen bucket holds rows.
         """
+        empty = self.spark.createDataFrame([], self.schema)
         manifest = self._manifest()
         if manifest is None:
-            return None
+            return empty
         v = self.latest() if version is None else version
-        if v is None:
-            return None
         rows = manifest.where((F.col("version") <= v) & (F.col("bucket") != VERSION_MARK))
         if buckets is not None:
-            wanted = list(buckets)
-            if not wanted:
-                return None
-            rows = rows.where(F.col("bucket").isin(wanted))
+            rows = rows.where(F.col("bucket").isin(list(buckets)))
         newest = rows.groupBy("bucket").agg(F.max_by("written", "version").alias("written"), F.max("version").alias("version"))
         paths = [f"{self.root}/v={r.version}/key_bucket={r.bucket}" for r in newest.where(F.col("written")).collect()]
         if not paths:
-            return None
+            return empty
         return self.spark.read.parquet(*paths)
 
     def commit(self, version: int, rows: DataFrame, touched: Iterable[int] = ()) -> None:
