@@ -6,7 +6,8 @@ with random links. Each turn joins the links with the graph to find the neighbou
 in both directions, and keeps the nearest of them; turns end once links hardly get nearer. Between
 tasks, candidates travel as positions in their shard, while the shard's vectors are sent once for
 each block of nodes. Each query then walks every shard's graph towards itself, and the short result
-lists are merged in a tree.
+lists are merged in a tree. Tight clusters are islands in such a graph, so a walk may start anywhere:
+every node is an entry or linked to one.
 """
 
 from __future__ import annotations
@@ -26,7 +27,6 @@ BLOCK_ROWS = 1024
 LINKS = 24  # nearest neighbours that a node keeps
 BEAM = 96  # nearest nodes that a search keeps and goes on from
 STEP = 8  # nodes that a search goes on from at once
-ENTRIES = 64  # nodes that a search starts from
 LEAST_GAIN = 0.002  # growth of the mean similarity of links below which building ends
 
 
@@ -115,10 +115,19 @@ def neighbour_graph(shards: DataFrame, width: int) -> DataFrame:
         before = total
 
 
-def _walk(query: np.ndarray, units: np.ndarray, links: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Positions of the nodes nearest to a query that a greedy walk along the links finds."""
+def _entries(links: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Nodes such that every other node is linked to one of them, so no part of the graph lacks one."""
+    near, entries = np.zeros(len(starts) - 1, bool), []
+    for node in range(len(near)):
+        if not near[node]:
+            entries.append(node)
+            near[links[starts[node] : starts[node + 1]]] = True
+    return np.array(entries, np.int64)
+
+
+def _walk(query: np.ndarray, units: np.ndarray, links: np.ndarray, starts: np.ndarray, pool: np.ndarray) -> np.ndarray:
+    """Positions of the nodes nearest to a query that a greedy walk along the links from ``pool`` finds."""
     seen = np.zeros(len(units), bool)
-    pool = np.unique(np.linspace(0, len(units) - 1, ENTRIES).astype(np.int64))
     seen[pool] = True
     scores, fresh = units[pool] @ query, np.ones(len(pool), bool)
     while True:
@@ -151,9 +160,11 @@ def _search_tile(width: int, keep: int):
         a, b = np.concatenate([a, b]), np.concatenate([b, a])
         order = np.argsort(a, kind="stable")
         links, starts = b[order], np.searchsorted(a[order], np.arange(len(near) + 1))
+        entries, own = _entries(links, starts), {i: p for p, i in enumerate(rows.field("id").to_pylist())}
         tops = []
-        for vector, length in zip(asked_vectors, asked_lengths):
-            pool = _walk((vector / length).astype(np.float32), units, links, starts)
+        for query, vector, length in zip(asked, asked_vectors, asked_lengths):
+            first = np.union1d(entries, [own[query]]) if query in own else entries
+            pool = _walk((vector / length).astype(np.float32), units, links, starts, first)
             scores = vectors[pool] @ vector / (lengths[pool] * length)
             hits = sorted((-s, i) for s, p in zip(scores.tolist(), pool) for i in ids[p])[:keep]
             tops.append([{"order": s, "id": i, "score": -s} for s, i in hits])

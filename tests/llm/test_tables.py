@@ -98,3 +98,14 @@ def test_nearest_vectors_equal_brute_force_on_small_tables(spark):
         best = sorted((-cosine(v), i) for i, v in kept.items() if i != q)[:5]
         assert hits == [(rank + 1, i, -s) for rank, (s, i) in enumerate(best)]
     assert graph_search.nearest_vectors(table.limit(0), F.col("vec_id") % 50 == 0).count() == 0
+
+
+def test_nearest_vectors_are_found_in_tight_clusters(spark):
+    rng = np.random.default_rng(6)
+    centres = rng.normal(size=(120, 16))
+    vectors = centres[rng.integers(0, 120, 3600)] + rng.normal(scale=0.01, size=(3600, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {(r.query_id, r.vec_id) for r in graph_search.nearest_vectors(table, F.col("vec_id") % 50 == 0).collect()}
+    units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    best = {(q, int(i)) for q in range(0, 3600, 50) for i in [i for i in np.argsort(-units @ units[q])[:6] if i != q][:5]}
+    assert len(got & best) >= 0.9 * len(best)
