@@ -9,7 +9,8 @@ agree on a coordinate with a probability equal to their weighted Jaccard similar
 Equal texts are collapsed first, so a group of copies costs one row from then on. Texts whose
 signatures agree on a whole band meet in a bucket. A bucket compares its members with one of them
 at a time, never all pairs: members that already belong together are skipped, and other members
-take their turn as long as that finds new links. Each comparison is exact, on the shingle sets.
+take their turn as long as that finds new links. Members still apart then are joined on their rarest
+shingles, one of which any two similar sets share. Each comparison is exact, on the shingle sets.
 """
 
 from __future__ import annotations
@@ -174,6 +175,50 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     )
 
 
+def rare_pairs(sets: DataFrame, least: float) -> DataFrame:
+    """``a, b``: all pairs of ``id, label, shingles`` that differ in label and may be similar enough.
+
+    Shingles are ordered from rare to common. The first one that two sets share has the rest of what
+    they share behind it, so in similar sets it stands near the front of both. What a family of texts
+    has in common stands further back, unless its texts are similar themselves.
+    """
+    entries = sets.select("id", "label", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    counts = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    front = stored(
+        entries.join(counts, "shingle")
+        .groupBy("id", "label", "size")
+        .agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("ordered"))
+        .select("id", "label", "size", F.size("ordered").alias("_shared"), F.posexplode("ordered").alias("_at", "_entry"))
+        .select("id", "label", "size", (F.col("_shared") - F.col("_at")).alias("left"), F.col("_entry.shingle").alias("shingle"))
+        .where(F.col("left") >= F.lit(least) * F.col("size") - 1e-6),
+        "near-duplicates",
+    )
+    # Members of a shingle's largest group are never joined with each other.
+    largest = (
+        front.groupBy("shingle", "label")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("shingle")
+        .agg(F.max_by("label", F.struct("n", "label")).alias("largest"), F.count(F.lit(1)).alias("labels"))
+        .where("labels > 1")
+        .select("shingle", "largest")
+    )
+    front = stored(front.join(largest, "shingle").withColumn("other", F.col("label") != F.col("largest")).drop("largest"), "near-duplicates")
+    # The smaller of two similar sets has the shingle even nearer to its front.
+    share = least / (1 + least)
+    small = front.where(F.col("left") >= F.lit(2 * share) * F.col("size") - 1e-6)
+
+    def joined(x: DataFrame, y: DataFrame) -> DataFrame:
+        x, y = (side.select("shingle", *[F.col(c).alias(f"{c}_{n}") for c in ("id", "label", "size", "left")]) for side, n in ((x, "x"), (y, "y")))
+        enough = F.least("left_x", "left_y") >= F.lit(share) * (F.col("size_x") + F.col("size_y")) - 1e-6
+        return (
+            x.join(y, "shingle")
+            .where((F.col("label_x") != F.col("label_y")) & (F.col("size_x") <= F.col("size_y")) & enough)
+            .select(F.least("id_x", "id_y").alias("a"), F.greatest("id_x", "id_y").alias("b"))
+        )
+
+    return joined(small.where("other"), front).unionByName(joined(small.where("NOT other"), front.where("other"))).distinct()
+
+
 def near_duplicate_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
@@ -197,6 +242,10 @@ def near_duplicate_groups(
     to_compare = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(broadcast_if_small(compared), "id")
     sets = keep(shingle_sets(to_compare).dropDuplicates(["id"]))
 
+    def labelled(links: DataFrame) -> DataFrame:
+        components = connected_components(links).select(F.col("node").alias("id"), F.col("component").alias("label"))
+        return keep(compared.join(components, "id", "left").select("id", F.coalesce("label", "id").alias("label")))
+
     links = None
     labels = compared.withColumn("label", F.col("id"))
     turn = 0
@@ -222,8 +271,15 @@ def near_duplicate_groups(
                 break
             continue
         links = found if links is None else links.unionByName(found)
-        components = connected_components(links).select(F.col("node").alias("id"), F.col("component").alias("label"))
-        labels = keep(compared.join(components, "id", "left").select("id", F.coalesce("label", "id").alias("label")))
+        labels = labelled(links)
+
+    # A bucket of two has compared all it has.
+    apart = named.groupBy("key").agg(F.min("label").alias("lo"), F.max("label").alias("hi"), F.count(F.lit(1)).alias("n"))
+    apart = keep(members.join(apart.where("lo < hi AND n > 2").select("key"), "key").select("id").distinct())
+    if not apart.isEmpty():
+        found = keep(similar_pairs(rare_pairs(sets.join(apart, "id").join(labels, "id"), min_similarity), sets, min_similarity))
+        if not found.isEmpty():
+            labels = labelled(found if links is None else links.unionByName(found))
 
     groups = texts.select("digest", "text_id").join(labels.withColumnRenamed("id", "text_id"), "text_id", "left")
     groups = keep(groups.select("digest", "text_id", F.coalesce("label", "text_id").alias("group_id")))
