@@ -33,7 +33,9 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 
 SIGNED = re.compile(r"(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-ARMOUR = re.compile(r"-----BEGIN ([A-Z0-9 ]{0,40}KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+ARMOUR = re.compile(r"-----BEGIN ([A-Z0-9 ]{0,40}KEY)-----([A-Za-z0-9+/=\s\\]+)-----END \1-----")
+# Inside a quoted string, such as a JSON value, line breaks are written as escapes and slashes may be.
+BREAKS = re.compile(r"\\+[nrt]|[\s\\]+")
 ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
 HEX_KEY = re.compile(r"(?:[0-9a-f]{2}){32,}|(?:[0-9A-F]{2}){32,}")
 SEQUENCE, MIN_FIELDS = 0x30, 2
@@ -107,7 +109,7 @@ def find_secrets(text: str | None) -> list[tuple[int, str, int]]:
     keys = {(m.start(), m.end()) for m in ENCODED.finditer(text) if is_key(unbase64(m[0]))}
     keys |= {(m.start(), m.end()) for m in HEX_KEY.finditer(text) if is_key(bytes.fromhex(m[0]))}
     if "-----BEGIN " in text:
-        armoured = [(m.start(), m.end()) for m in ARMOUR.finditer(text) if is_key(unbase64("".join(m[2].split())))]
+        armoured = [(m.start(), m.end()) for m in ARMOUR.finditer(text) if is_key(unbase64(BREAKS.sub("", m[2])))]
         keys = {k for k in keys if not any(a <= k[0] and k[1] <= b for a, b in armoured)} | {*armoured}
     found += [(a, "encoded_key", b) for a, b in keys]
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[1]), s[2]))
