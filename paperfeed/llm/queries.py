@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperfeed.llm import bpe, exact_search, graph_search, mixing, secrets, toxicity, warc
+from paperfeed.llm import bpe, collocations, exact_copies, exact_search, graph_search, mixing, secrets, toxicity, warc
 from paperfeed.llm.near_duplicates import near_duplicate_groups
+from paperfeed.llm.periodic_runs import periodic_runs
 from paperfeed.llm.repeated_passages import remove_repeats
 from paperfeed.settings import run_dir
 
@@ -100,3 +101,37 @@ def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of all equal texts stays. The older half of the ids is the history that the newer half is looked up in."""
+    docs = table(spark, data_dir, "documents")
+    middle = docs.agg((F.min("doc_id") / 2 + F.max("doc_id") / 2).alias("middle")).scalar()
+    return exact_copies.exact_copies(docs, F.col("doc_id") <= middle).select(
+        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
+    )
+
+
+def telling_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words most often occur together only."""
+    return collocations.collocations(table(spark, data_dir, "documents"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of every document, its most often repeated one, and digests of the runs and of the text without them."""
+    longest = "array_min(transform(runs, r -> struct(-r.length / r.period AS o, r.start, r.period, r.length)))"
+    line = lambda r: F.concat(F.concat_ws(",", *[r[c].cast("string") for c in ("start", "length", "period")]), F.lit("\n"))
+    return (
+        periodic_runs(docs)
+        .withColumn("top", F.expr(longest))
+        .select(
+            "doc_id",
+            F.size("runs").cast("long").alias("n_runs"),
+            "top.start",
+            "top.length",
+            "top.period",
+            F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+            F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+            F.sha2("collapsed", 256).alias("collapsed_sha256"),
+        )
+    )
