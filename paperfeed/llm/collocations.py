@@ -1,8 +1,8 @@
 """Phrases whose words stand together far more often than their parts do.
 
-Phrases are counted in two steps. Chunks of texts first tell buckets how often they hold each word and each
-pair of neighbours, four bytes each; buckets answer which are frequent enough over all texts. Only phrases made of
-frequent pairs are then written out and summed up.
+Phrases are counted in two steps. Chunks of texts first tell buckets how often they hold each phrase, a few
+bytes each; buckets answer which are frequent enough over all texts. Only those are then written out and
+summed up. Should two phrases share a hash, a rare one may come along and drop out at the sum.
 
 The counts are kept as two streams: in prefix order a phrase follows the phrase without its last word, in
 suffix order the one without its first word. Merge joins run through both streams side by side, one length
@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -33,7 +34,6 @@ COVERED_PERCENT = 80
 UNKNOWN_LANG = "und"
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 CHUNK_BYTES = 8_000_000
-BUCKET_BYTES = 32_000_000
 
 
 class _Numbers(dict):
@@ -50,9 +50,13 @@ class _Numbers(dict):
 
 
 class Chunk:
-    """The words of some texts as numbers, and the distinct pairs of neighbours among them."""
+    """The words of some texts as numbers, and the distinct phrases among them.
 
-    def __init__(self, rows: pa.Table) -> None:
+    ``sizes`` holds for each length of phrase where one example of every distinct phrase starts, how
+    often it occurs and its hash.
+    """
+
+    def __init__(self, rows: pa.Table, max_words: int) -> None:
         names, numbers, texts = [("", b"")], {}, [np.zeros(1, np.int64)]
         ends = bytes.maketrans(PIECE_ENDS, b"." * len(PIECE_ENDS))
         for lang, text in zip(rows.column("lang").to_pylist(), rows.column("text")):
@@ -60,90 +64,100 @@ class Chunk:
             words = (text.as_py() or "").encode().lower().translate(ends).replace(b".", b" . ").split()
             texts.append(np.fromiter(map(known.__getitem__, words), np.int64, len(words)))
             texts.append(np.zeros(1, np.int64))
-        self.names, self.words = names, np.concatenate(texts)
-        self.times = np.bincount(self.words, minlength=len(names))
-        self.times[0] = 0
-        self.pair_at = np.flatnonzero((self.words[:-1] > 0) & (self.words[1:] > 0))
-        pairs = self.words[self.pair_at] * len(names) + self.words[self.pair_at + 1]
-        self.pairs, self.pair_no, self.pair_times = np.unique(pairs, return_inverse=True, return_counts=True)
+        self.names, self.words = names, np.concatenate([*texts, np.zeros(max_words, np.int64)])
+        word_hashes = np.fromiter((xxhash.xxh3_64_intdigest(f"{lang} ".encode() + word) for lang, word in names), np.uint64, len(names))
+
+        # Every phrase is one that is a word shorter, and its last word.
+        at, number, hashes, self.sizes = np.flatnonzero(self.words), None, word_hashes, []
+        for size in range(1, max_words + 1):
+            if size > 1:
+                goes_on = self.words[at + size - 1] > 0
+                at, number = at[goes_on], number[goes_on]
+            last = self.words[at + size - 1]
+            shorter = number
+            number, distinct = pd.factorize(last if size == 1 else shorter * len(names) + last)
+            times, example = np.bincount(number, minlength=len(distinct)), np.empty(len(distinct), np.int64)
+            example[number] = np.arange(len(at))
+            if size == 1:
+                hashes = word_hashes[last[example]]
+            else:
+                hashes = mix(hashes[shorter[example]] * np.uint64(0x9E3779B97F4A7C15) + word_hashes[last[example]])
+            self.sizes.append((at[example], times, hashes))
 
     def keys(self, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct hashes of words and pairs by bucket, their buckets and counts, and where each word and pair went.
+        """Distinct hashes of all phrases by bucket, their buckets and counts, and where each phrase went.
 
         The order follows from the texts alone, not from that in which they came.
         """
-        hashes = np.fromiter((xxhash.xxh3_64_intdigest(f"{lang} ".encode() + word) for lang, word in self.names), np.uint64, len(self.names))
-        first, second = np.divmod(self.pairs, len(self.names))
-        both = np.concatenate([hashes, mix(hashes[first] * np.uint64(0x9E3779B97F4A7C15) + hashes[second])])
-        distinct, place = np.unique(both, return_inverse=True)
-        times = np.bincount(place, np.concatenate([self.times, self.pair_times])).astype(np.int64)
+        distinct, place = np.unique(np.concatenate([h for _, _, h in self.sizes]), return_inverse=True)
+        times = np.bincount(place, np.concatenate([t for _, t, _ in self.sizes]), len(distinct)).astype(np.int64)
         bucket = (distinct % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
         moved = np.empty(len(order), np.int64)
         moved[order] = np.arange(len(order))
         return distinct[order], bucket[order], times[order], moved[place]
 
-    def phrases(self, frequent: np.ndarray, max_words: int) -> pa.Table:
-        """``lang, phrase, size, n`` of the phrases made of frequent words and pairs; the empty phrase counts all words."""
+    def phrases(self, frequent: np.ndarray) -> pa.Table:
+        """``lang, phrase, size, n`` of the frequent phrases; the empty phrase counts all words of a language."""
         langs = pa.array([lang for lang, _ in self.names])
         texts = pa.array([word for _, word in self.names], pa.binary()).cast(pa.string())
-        one = np.flatnonzero(frequent[: len(self.names)] & (self.times > 0))
-        out = [(langs.take(pa.array(one)), texts.take(pa.array(one)), 1, self.times[one])]
-        total = pa.table({"lang": langs, "n": self.times}).group_by("lang").aggregate([("n", "sum")])
-        out.append((total["lang"].combine_chunks(), pa.array([""] * total.num_rows), 0, total["n_sum"].to_numpy()))
-
-        # The number of the phrase that starts at each word, or -1; longer phrases grow from shorter ones.
-        pair_fits = np.zeros(len(self.words) + max_words, bool)
-        pair_fits[self.pair_at] = frequent[len(self.names) :][self.pair_no]
-        number, names = self.words, texts
-        for size in range(2, max_words + 1):
-            at = np.flatnonzero((number >= 0) & pair_fits[size - 2 :][: len(number)])
-            distinct, first, place, times = np.unique(
-                number[at] * len(self.names) + self.words[at + size - 1], return_index=True, return_inverse=True, return_counts=True
-            )
-            start = at[first]
-            names = pc.binary_join_element_wise(names.take(pa.array(number[start])), texts.take(pa.array(self.words[start + size - 1])), " ")
-            number = np.full(len(self.words), -1)
-            number[at] = place
-            out.append((langs.take(pa.array(self.words[start])), names, size, times))
+        at, times, _ = self.sizes[0]
+        total = pa.table({"lang": langs.take(pa.array(self.words[at])), "n": times}).group_by("lang").aggregate([("n", "sum")])
+        out = [(total["lang"].combine_chunks(), pa.array([""] * total.num_rows, pa.string()), 0, total["n_sum"].to_numpy())]
+        ends = np.cumsum([len(times) for _, times, _ in self.sizes])
+        for size, ((at, times, _), chosen) in enumerate(zip(self.sizes, np.split(frequent, ends[:-1])), 1):
+            start = at[chosen]
+            words = [texts.take(pa.array(self.words[start + i])) for i in range(size)]
+            out.append((langs.take(pa.array(self.words[start])), pc.binary_join_element_wise(*words, " "), size, times[chosen]))
         return pa.concat_tables(
             pa.table({"lang": lang, "phrase": phrase, "size": np.full(len(n), size, np.int32), "n": n.astype(np.int64)})
             for lang, phrase, size, n in out
         )
 
 
+def packed(ascending: np.ndarray) -> bytes:
+    """Sorted 32-bit numbers as steps, all low bytes first, so that the high ones compress to nothing."""
+    return np.diff(ascending, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel(), dtype=np.uint32)
+
+
 def phrase_counts(docs: DataFrame, id_col: str, text_col: str, lang_col: str, min_count: int, max_words: int) -> DataFrame:
     """``lang, phrase, size, f``: all phrases that occur ``min_count`` times; size 0 counts all words of a language."""
     total = docs.agg(F.coalesce(F.sum(F.octet_length(text_col)), F.lit(0))).first()[0]
-    chunks, buckets = (max(1, math.ceil(total / size)) for size in (CHUNK_BYTES, BUCKET_BYTES))
+    chunks = buckets = max(1, math.ceil(total / CHUNK_BYTES))
     texts = docs.select(
         F.pmod(F.xxhash64(id_col, text_col), F.lit(chunks)).alias("chunk"),
         F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN_LANG)).alias("lang"),
         F.col(text_col).alias("text"),
     ).groupBy("chunk")
     asked = pa.schema([("bucket", pa.int64()), ("chunk", pa.int64()), ("keys", pa.binary()), ("times", pa.binary())])
+    small = np.min_scalar_type(min_count)
     answered = pa.schema([("chunk", pa.int64()), ("bucket", pa.int64()), ("frequent", pa.binary())])
 
     def ask(rows: pa.Table) -> pa.Table:
-        keys, bucket, times, _ = Chunk(rows).keys(buckets)
-        short, enough = (keys >> np.uint64(32)).astype(np.uint32), np.minimum(times, min_count).astype(np.uint32)
+        keys, bucket, times, _ = Chunk(rows, max_words).keys(buckets)
+        short, enough = (keys >> np.uint64(32)).astype(np.uint32), np.minimum(times, min_count).astype(small)
         chunk = rows.column("chunk")[0].as_py()
-        return table(asked, [(b, chunk, short[part].tobytes(), enough[part].tobytes()) for b, part in by_bucket(bucket)])
+        return table(asked, [(b, chunk, packed(short[part]), enough[part].tobytes()) for b, part in by_bucket(bucket)])
 
     def answer(rows: pa.Table) -> pa.Table:
-        keys, times = (np.frombuffer(b"".join(rows.column(c).to_pylist()), np.uint32) for c in ("keys", "times"))
-        _, place = np.unique(keys, return_inverse=True)
+        keys = [unpacked(k) for k in rows.column("keys").to_pylist()]
+        times = np.frombuffer(b"".join(rows.column("times").to_pylist()), small)
+        _, place = np.unique(np.concatenate(keys), return_inverse=True)
         frequent = (np.bincount(place, times) >= min_count)[place]
-        ends = np.cumsum([len(k) // 4 for k in rows.column("keys").to_pylist()])
+        ends = np.cumsum([len(k) for k in keys])
         parts = [np.packbits(part).tobytes() for part in np.split(frequent, ends[:-1])]
         return table(answered, list(zip(rows.column("chunk").to_pylist(), rows.column("bucket").to_pylist(), parts)))
 
     def count(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        chunk = Chunk(rows)
+        chunk = Chunk(rows, max_words)
         _, bucket, _, place = chunk.keys(buckets)
         told = dict(zip(answers.column("bucket").to_pylist(), answers.column("frequent").to_pylist()))
         frequent = [np.unpackbits(np.frombuffer(told[b], np.uint8), count=part.stop - part.start) for b, part in by_bucket(bucket)]
-        return chunk.phrases(np.concatenate(frequent).astype(bool)[place], max_words)
+        return chunk.phrases(np.concatenate([np.zeros(0, np.uint8), *frequent]).astype(bool)[place])
 
     answers = texts.applyInArrow(ask, "bucket long, chunk long, keys binary, times binary")
     answers = answers.groupBy("bucket").applyInArrow(answer, "chunk long, bucket long, frequent binary")
