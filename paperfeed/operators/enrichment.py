@@ -1,16 +1,11 @@
-"""Paper enrichment: stacking both logs, distinct papers, catalog categories and remote lookups."""
+"""Paper enrichment: stacking both logs, distinct papers, catalog categories and stored lookup answers."""
 
 from __future__ import annotations
 
-import time as _time
-from collections.abc import Callable, Iterable, Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperfeed.functions.fields import primary_code
-from paperfeed.settings import DEFAULT_BATCH_SIZE, DEFAULT_DELAY_SECONDS, DEFAULT_MAX_TRIES
 
 
 def union_interactions(ratings: DataFrame, implicit: DataFrame) -> DataFrame:
@@ -94,72 +89,3 @@ def merge_answers(papers: DataFrame, waiting: DataFrame, answers: DataFrame) ->
         F.when(F.col("_waits"), F.col("_answer")).otherwise(F.col("category")).alias("category"),
         F.when(F.col("_waits").isNull(), "catalog").when(F.col("_answer").isNotNull(), "lookup").otherwise("none").alias("source"),
     )
-
-
-# A resolver takes a list of paper IDs and returns (arxiv_id, category) pairs in any order; it
-# may omit IDs it cannot resolve. It raises a retryable error for transient failures.
-Resolver = Callable[[list[str]], Iterable[tuple[str, str]]]
-
-
-def _lookup_partition(
-    resolver: Resolver,
-    batch_size: int,
-    max_tries: int,
-    delay_seconds: float,
-    retryable: tuple[type[BaseException], ...],
-) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pending: list[str] = []
-        first_request = True
-
-        def flush(batch: list[str]) -> pd.DataFrame:
-            nonlocal first_request
-            for attempt in range(1, max_tries + 1):
-                if not first_request and delay_seconds > 0:
-                    _time.sleep(delay_seconds)
-                first_request = False
-                try:
-                    found = dict(resolver(list(batch)))
-                    break
-                except retryable:
-                    if attempt == max_tries:
-                        raise RuntimeError(f"category lookup failed {max_tries} times for a batch of {len(batch)} IDs")
-            return pd.DataFrame({"arxiv_id": batch, "category": [found.get(i) for i in batch]})
-
-        for frame in frames:
-            pending.extend(frame["arxiv_id"].tolist())
-            while len(pending) >= batch_size:
-                head, pending = pending[:batch_size], pending[batch_size:]
-                yield flush(head)
-        if pending:
-            yield flush(pending)
-
-    return run
-
-
-def resolve_categories_batched(
-    ids: DataFrame,
-    resolver: Resolver,
-    *,
-    batch_size: int = DEFAULT_BATCH_SIZE,
-    max_tries: int = DEFAULT_MAX_TRIES,
-    delay_seconds: float = DEFAULT_DELAY_SECONDS,
-    retryable: tuple[type[BaseException], ...] = (IOError,),
-    partitions: int | None = None,
-) -> DataFrame:
-    """Look up ``arxiv_id`` values through a remote service in rate-limited batches.
-
-    Each partition sends batches of ``batch_size`` IDs, pausing ``delay_seconds`` between
-    requests and retrying only ``retryable`` errors, up to ``max_tries`` attempts per batch;
-    then the job fails. Results are matched to IDs by value, so a reordered or incomplete answer
-    cannot shift categories onto the wrong paper; an unresolved ID keeps a null category.
-    ``partitions`` caps concurrent requests. Task retries repeat requests, so the resolver must
-    be idempotent and the caller should store the result.
-    """
-    if batch_size <= 0 or max_tries <= 0:
-        raise ValueError("batch_size and max_tries must be positive")
-    src = ids.select(F.col("arxiv_id").cast("string"))
-    if partitions is not None:
-        src = src.repartition(partitions)
-    fn = _lookup_partition(resolver, batch_size, max_tries, delay_seconds, retryable)
-    return src.mapInPandas(fn, "arxiv_id string, category string")

@@ -16,7 +16,6 @@ from paperfeed.operators import (
 )
 from paperfeed.plans import batch
 from paperfeed.plans.inputs import Tables
-from paperfeed.plans.resolvers import archive_from_identifier
 from paperfeed.sources.logs import load_log
 
 
@@ -419,18 +418,6 @@ def field_vote_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.field_vote_shares(t.ratings(), t.catalog(), t.archive_fields())
 
 
-def resolve_categories_batched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve categories of interacted papers the catalog lacks, in rate-limited batches.
-
-    Without a remote service at hand, the resolver answers from the identifier itself: an
-    old-style ID such as ``hep-th/9901001`` names its archive; new-style IDs stay unresolved.
-    """
-    t = Tables(spark, data_dir)
-    papers = enrichment.distinct_papers(enrichment.union_interactions(t.ratings(), t.implicit()))
-    missing = enrichment.missing_from_catalog(papers.select("arxiv_id"), t.catalog())
-    return enrichment.resolve_categories_batched(missing, archive_from_identifier, delay_seconds=0.0)
-
-
 # Graph -----------------------------------------------------------------------------------
 
 def co_vote_components(spark: SparkSession, data_dir: str) -> DataFrame:

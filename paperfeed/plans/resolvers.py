@@ -1,4 +1,4 @@
-"""Category resolvers usable with :func:`paperfeed.operators.enrichment.resolve_categories_batched`."""
+"""Category services usable with :func:`paperfeed.plans.lookup.resolve_categories`."""
 
 from __future__ import annotations
 

@@ -2,12 +2,15 @@
 
 Every reader binds columns by name and casts them to a fixed type, so a file with reordered
 columns reads the same. Paper IDs are read as text, never as numbers: a numeric read would
-turn ``2004.12900`` into ``2004.129``. Parquet and CSV are both accepted; CSV is read as
-strings first because Spark binds a CSV schema by position even when a header is present.
+turn ``2004.12900`` into ``2004.129``. Parquet and CSV are both accepted. Every CSV file is bound by
+its own header, also where the files of one log list their columns in different orders.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,38 +26,60 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{data_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def _read_any(spark: SparkSession, path: str, fmt: str) -> DataFrame:
+def _placed(df: DataFrame) -> DataFrame:
+    """Add what orders the rows of several files: by file name and position."""
+    # Spark reads large files first, so a partition's number says nothing about the order of files.
+    return df.select(
+        "*",
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
+    )
+
+
+def _parts(spark: SparkSession, path: str, fmt: str) -> list[DataFrame]:
+    """The files at ``path``, with one DataFrame for all files of equal columns.
+
+    Spark gives all CSV files of one read the columns of the first one, so files are read by header.
+    """
     if fmt == "parquet":
-        return spark.read.parquet(path)
-    if fmt == "csv":
-        return (
-            spark.read.option("header", True)
-            .option("multiLine", True)
-            .option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .csv(path)
-        )
-    raise ValueError(f"unsupported format {fmt!r}; use 'parquet' or 'csv'")
+        return [spark.read.parquet(path)]
+    if fmt != "csv":
+        raise ValueError(f"unsupported format {fmt!r}; use 'parquet' or 'csv'")
+    reader = spark.read.options(header=True, multiLine=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    headers: dict[tuple[str, ...], list[str]] = {}
+    for file in sorted(map(unquote, reader.csv(path).inputFiles())):
+        headers.setdefault(tuple(reader.csv(file).columns), []).append(file)
+    return [reader.csv(files) for files in headers.values()] or [reader.csv(path)]
 
 
-def _with_seq(df: DataFrame) -> DataFrame:
-    """Keep an existing arrival order column, or number the rows from 0 by file name and position.
+def _united(parts: list[DataFrame]) -> DataFrame:
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
-    Spark reads large files first, so a partition's number says nothing about the order of files.
+
+def _read_any(spark: SparkSession, path: str, fmt: str) -> DataFrame:
+    return _united(_parts(spark, path, fmt))
+
+
+def _read_log(spark: SparkSession, path: str, fmt: str) -> DataFrame:
+    """A log with its arrival order ``seq``: its own, or numbers from 0 by file name and position.
+
+    CSV can't tell an empty text from none, so both are null.
     """
-    if "seq" in df.columns:
-        return df
-    place = df.select("*", "_metadata.file_path", "_metadata.file_block_start").withColumn(
-        "_row", F.monotonically_increasing_id()
-    )
-    numbered = group_ranks(place, [], [F.col("file_path"), F.col("file_block_start"), F.col("_row")], "seq")
-    return numbered.select(*df.columns, (F.col("seq") - 1).alias("seq"))
+    parts = _parts(spark, path, fmt)
+    df = _united(parts)
+    columns = df.columns
+    if "seq" not in columns:
+        df = group_ranks(_united([_placed(part) for part in parts]), [], [F.col("_file"), F.col("_block"), F.col("_row")], "seq")
+        df = df.withColumn("seq", F.col("seq") - 1)
+    if fmt == "csv":
+        df = df.select("seq", *[F.nullif(F.col(c), F.lit("")).alias(c) for c in columns if c != "seq"])
+    return df
 
 
 def read_ratings(spark: SparkSession, path: str, fmt: str = "parquet", clean: bool = True) -> DataFrame:
     """Vote log as ``seq, arxiv_id, user_id, rating, time`` with the time still text."""
-    df = _with_seq(_read_any(spark, path, fmt))
+    df = _read_log(spark, path, fmt)
     paper = F.col("arxiv_id").cast("string")
     return df.select(
         F.col("seq").cast("long").alias("seq"),
@@ -67,7 +92,7 @@ def read_ratings(spark: SparkSession, path: str, fmt: str = "parquet", clean: bo
 
 def read_implicit(spark: SparkSession, path: str, fmt: str = "parquet", clean: bool = True) -> DataFrame:
     """Implicit-interaction log as ``seq, arxiv_id, user_id, time``; times are never parsed here."""
-    df = _with_seq(_read_any(spark, path, fmt))
+    df = _read_log(spark, path, fmt)
     paper = F.col("arxiv_id").cast("string")
     return df.select(
         F.col("seq").cast("long").alias("seq"),

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+
+from paperfeed.plans.batch import import_logs
 from paperfeed.sources.logs import read_ratings
 
 
@@ -15,3 +18,28 @@ def test_rows_of_several_files_are_numbered_by_file_name(spark, scratch_dir):
             file.write("arxiv_id,user_id,rating,time\n" + "".join(f"{p},1,1,2024-01-01 00:00:00\n" for p in papers))
     rows = read_ratings(spark, scratch_dir, "csv").orderBy("seq").collect()
     assert [r.seq for r in rows] == list(range(505)) and [r.arxiv_id for r in rows] == expected
+
+
+def test_every_csv_file_is_bound_by_its_own_header(spark, scratch_dir):
+    votes, reads = f"{scratch_dir}/votes", f"{scratch_dir}/reads"
+    os.makedirs(votes), os.makedirs(reads)
+    files = {
+        f"{votes}/a b.csv": 'arxiv_id,user_id,rating,time\n2004.12900.pdf,7,1,2024-01-01 00:00:00\n" x, ""é"" \n",,-1,""\n',
+        f"{votes}/b.csv": "rating,time,user_id,arxiv_id\n-1,,8,1.2\n-1,,8,1.2\n",
+        f"{votes}/c.csv": "arxiv_id,user_id,rating,time\n1.3,9,1,t\n",
+        f"{reads}/a.csv": "time,user_id,arxiv_id\nt,5,1.4.pdf\n",
+        f"{reads}/b.csv": "arxiv_id,time,user_id\n1.5,,6\n",
+    }
+    for path, text in files.items():
+        with open(path, "w", newline="") as file:
+            file.write(text)
+    rows = spark.read.parquet(import_logs(spark, votes, reads, f"{scratch_dir}/out")).orderBy("src", "row_no").collect()
+    assert [tuple(r) for r in rows] == [
+        (0, 1, "2004.12900", 7, 1, "2024-01-01 00:00:00"),
+        (0, 2, ' x, "é" \n', None, -1, None),
+        (0, 3, "1.2", 8, -1, None),
+        (0, 4, "1.2", 8, -1, None),
+        (0, 5, "1.3", 9, 1, "t"),
+        (1, 1, "1.4", 5, 0, "t"),
+        (1, 2, "1.5", 6, 0, None),
+    ]

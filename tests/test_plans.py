@@ -39,11 +39,6 @@ def test_plan_has_no_python_and_no_pair_products(spark, data_root, name):
     assert not [op for op in PAIR_OPERATORS if op in plan]
 
 
-def test_lookup_is_the_only_python_step(spark, data_root):
-    df = queries.resolve_categories_batched(spark, f"{data_root}/sf0.001")
-    assert "MapInPandas" in physical_plan(df)
-
-
 def test_user_filter_reaches_the_scan(spark, data_root):
     df = queries.user_trace(spark, f"{data_root}/sf0.001", user_id=42)
     plan = physical_plan(df)
