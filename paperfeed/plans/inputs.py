@@ -29,6 +29,10 @@ class Tables:
     def implicit(self, clean: bool = True) -> DataFrame:
         return logs.read_implicit(self.spark, self.path("implicit_interactions"), self.fmt, clean=clean)
 
+    def panel_votes(self) -> DataFrame:
+        """Votes of the panel, with IDs as they were logged."""
+        return logs.read_ratings(self.spark, self.path("panel_votes"), self.fmt, clean=False)
+
     def catalog(self) -> DataFrame:
         return logs.read_catalog(self.spark, self.path("paper_catalog"), self.fmt)
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from paperfeed import settings
 from paperfeed.operators import (
-    activity, categories, cleaning, enrichment, graph, keywords, recommend, sessions, upvotes, users, vote_stats,
+    accounts, active_ranges, activity, baskets, categories, cleaning, enrichment, graph, keywords, recommend, related, sessions, tastes,
+    upvotes, users, vote_stats,
 )
 from paperfeed.plans import batch
 from paperfeed.plans.inputs import Tables
@@ -439,3 +440,42 @@ def upvote_model(spark: SparkSession, data_dir: str, test_share: float = upvotes
     """Up-or-down predictions for the latest votes from a model trained on the earlier ones."""
     t = Tables(spark, data_dir)
     return upvotes.upvote_model(t.filled_votes(), t.implicit(), t.catalog(), test_share)
+
+
+def related_papers(spark: SparkSession, data_dir: str, k: int = related.TOP_K) -> DataFrame:
+    """For every upvoted paper, the ``k`` papers that its upvoters also like most."""
+    return related.related_papers(Tables(spark, data_dir).ratings(), k)
+
+
+def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return tastes.split_votes(t.panel_votes(), tastes.paper_subjects(t.catalog(), t.archive_fields()))
+
+
+def upvote_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the tastes learned from the panel's earlier votes predict its later ones."""
+    return tastes.prediction_quality(_panel(spark, data_dir))
+
+
+def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Later upvotes of the panel that personal recommendations hit, against a list of popular papers."""
+    return tastes.backtest(_panel(spark, data_dir))
+
+
+def papers_upvoted_together(spark: SparkSession, data_dir: str, min_baskets: int = baskets.MIN_BASKETS) -> DataFrame:
+    """Sets of papers that at least ``min_baskets`` sessions upvoted whole."""
+    return baskets.papers_upvoted_together(sessions.session_votes(Tables(spark, data_dir).filled_votes()), min_baskets)
+
+
+# Users over time ------------------------------------------------------------------------
+
+def active_user_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct active users of the 1, 7, 28 and 365 days up to every active day, from stored daily summaries."""
+    t = Tables(spark, data_dir)
+    summaries = active_ranges.store_summaries(t.ratings(), t.implicit())
+    return active_ranges.users_in_ranges(summaries, active_ranges.trailing_ranges(summaries))
+
+
+def automated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every voter's longest time without a night's rest, against that of all voters."""
+    return accounts.automated_accounts(Tables(spark, data_dir).ratings())
