@@ -1,16 +1,15 @@
 """Near-duplicate documents by DartMinHash signatures and banded joining.
 
-A text is a weighted set of word shingles. Hashed darts are thrown at the plane of weight and rank
+A text is a set of word shingles, each weighted by how often the text holds it. Hashed darts are thrown at the plane of weight and rank
 above every shingle; the darts that land below the shingle's weight and below a rank chosen for the
 text's total weight are the text's own, and the earliest of them on each coordinate forms the
 signature. The number of darts depends on the signature's length, not on the text's. Two texts
 agree on a coordinate with a probability equal to their weighted Jaccard similarity.
 
 Equal texts are collapsed first, so a group of copies costs one row from then on. Texts whose
-signatures agree on a whole band meet in a bucket. A bucket compares its members with one of them
-at a time, never all pairs: members that already belong together are skipped, and other members
-take their turn as long as that finds new links. Members still apart then are joined on their rarest
-shingles, one of which any two similar sets share. Each comparison is exact, on the shingle sets.
+signatures agree on a whole band meet in a bucket; buckets with the same members count once. A bucket
+compares its members with two of them, never all pairs. Members still apart then are joined on their
+rarest shingles, one of which any two similar texts share. Each comparison is exact.
 """
 
 from __future__ import annotations
@@ -34,7 +33,9 @@ MIN_SIMILARITY = 0.8
 BANDS, BAND_ROWS = 25, 5
 WORD = re.compile(r"\w+")
 SLICE_CHARS = 2_000_000
-MEMO_WORDS = 500_000
+MEMO_WORDS = 200_000
+#: Rows of one shingle that a task joins; a more common shingle is dealt to several tasks.
+SHINGLE_ROWS = 500
 EMPTY = np.uint64(2**64 - 1)
 
 
@@ -53,19 +54,17 @@ class _WordHashes(dict):
         return h
 
 
-_hashes = _WordHashes()
-
-
-def shingles(text: str) -> np.ndarray:
-    """Distinct hashes of all runs of five lower-cased words; a shorter text is one run."""
-    words = np.fromiter(map(_hashes.__getitem__, WORD.findall(text.lower())), np.uint64)
+def shingles(text: str, hashes: _WordHashes) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashes of all runs of five lower-cased words, and how often each occurs; a shorter text is one run."""
+    words = np.fromiter(map(hashes.__getitem__, WORD.findall(text.lower())), np.uint64)
     if not len(words):
-        return words
+        return words, np.zeros(0)
     size = min(SHINGLE_WORDS, len(words))
     runs = np.zeros(len(words) - size + 1, np.uint64)
     for i in range(size):
         runs = mix(runs + words[i : len(words) - size + 1 + i] + np.uint64(i + 1))
-    return np.unique(runs)
+    distinct, counts = np.unique(runs, return_counts=True)
+    return distinct, counts.astype(float)
 
 
 def dart_signatures(elements: np.ndarray, weights: np.ndarray, owners: np.ndarray, sets: int, k: int) -> np.ndarray:
@@ -129,14 +128,14 @@ def sketch(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``id, digest, bands``: a digest of each whole text and its signature's band keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = _WordHashes()
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
             for part in _slices(texts):
-                sets = [shingles(texts[i]) for i in part]
+                sets, weights = zip(*(shingles(texts[i], hashes) for i in part))
                 sizes = np.fromiter(map(len, sets), np.int64, len(sets))
-                elements = np.concatenate(sets)
                 signatures = dart_signatures(
-                    elements, np.ones(len(elements)), np.repeat(np.arange(len(sets)), sizes), len(sets), BANDS * BAND_ROWS
+                    np.concatenate(sets), np.concatenate(weights), np.repeat(np.arange(len(sets)), sizes), len(sets), BANDS * BAND_ROWS
                 )
                 keys = band_keys(signatures)
                 yield pa.RecordBatch.from_arrays(
@@ -153,11 +152,21 @@ def sketch(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
-    """``id, shingles``: the shingle set of every row of ``id, text``, as 32-bit hashes."""
+    """``id, shingles``: the shingles of every row of ``id, text``, as 32-bit hashes.
+
+    A shingle's second, third, ... occurrence has a hash of its own. What two such sets share is then what
+    the weighted ones share.
+    """
+
+    def numbered(elements: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        times = counts.astype(np.int64)
+        occurrence = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        return mix(np.repeat(elements, times) + occurrence.astype(np.uint64)).astype(np.uint32).view(np.int32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = _WordHashes()
         for batch in batches:
-            sets = [shingles(t.as_py() or "").astype(np.uint32).view(np.int32) for t in batch.column(1)]
+            sets = [numbered(*shingles(t.as_py() or "", hashes)) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int32()))], names=["id", "shingles"])
 
     return docs.select("id", "text").mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, shingles array<int>")
@@ -198,9 +207,9 @@ def rare_pairs(sets: DataFrame, least: float) -> DataFrame:
         front.groupBy("shingle", "label")
         .agg(F.count(F.lit(1)).alias("n"))
         .groupBy("shingle")
-        .agg(F.max_by("label", F.struct("n", "label")).alias("largest"), F.count(F.lit(1)).alias("labels"))
+        .agg(F.max_by("label", F.struct("n", "label")).alias("largest"), F.count(F.lit(1)).alias("labels"), F.sum("n").alias("rows"))
         .where("labels > 1")
-        .select("shingle", "largest")
+        .select("shingle", "largest", F.ceil(F.col("rows") / SHINGLE_ROWS).alias("tasks"))
     )
     front = stored(front.join(largest, "shingle").withColumn("other", F.col("label") != F.col("largest")).drop("largest"), "near-duplicates")
     # The smaller of two similar sets has the shingle even nearer to its front.
@@ -208,10 +217,12 @@ def rare_pairs(sets: DataFrame, least: float) -> DataFrame:
     small = front.where(F.col("left") >= F.lit(2 * share) * F.col("size") - 1e-6)
 
     def joined(x: DataFrame, y: DataFrame) -> DataFrame:
-        x, y = (side.select("shingle", *[F.col(c).alias(f"{c}_{n}") for c in ("id", "label", "size", "left")]) for side, n in ((x, "x"), (y, "y")))
+        x = x.withColumn("task", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tasks") - 1)))
+        y = y.withColumn("task", F.pmod(F.xxhash64("id"), F.col("tasks")))
+        x, y = (side.select("shingle", "task", *[F.col(c).alias(f"{c}_{n}") for c in ("id", "label", "size", "left")]) for side, n in ((x, "x"), (y, "y")))
         enough = F.least("left_x", "left_y") >= F.lit(share) * (F.col("size_x") + F.col("size_y")) - 1e-6
         return (
-            x.join(y, "shingle")
+            x.join(y, ["shingle", "task"])
             .where((F.col("label_x") != F.col("label_y")) & (F.col("size_x") <= F.col("size_y")) & enough)
             .select(F.least("id_x", "id_y").alias("a"), F.greatest("id_x", "id_y").alias("b"))
         )
@@ -224,8 +235,8 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """``id_col, text_id, group_id``: for every row, the smallest id with the same text and of its group.
 
-    Texts are linked if they share at least ``min_similarity`` of their distinct runs of five
-    words, ignoring case and punctuation; groups are what links connect. Texts of fewer words are
+    Texts are linked if they share at least ``min_similarity`` of their runs of five words, repeated
+    ones as often as they occur, ignoring case and punctuation; groups are what links connect. Texts of fewer words are
     one run. Null and empty texts are equal to each other, and a text without words is linked to
     equal texts only. Rows without an id are left out; a repeated id yields a row each time.
     """
@@ -235,61 +246,49 @@ def near_duplicate_groups(
     texts = keep(sketched.groupBy("digest").agg(F.min("id").alias("text_id"), F.first("bands").alias("bands")))
 
     entries = texts.select(F.col("text_id").alias("id"), F.explode("bands").alias("key"))
-    shared = keep(entries.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"))
-    members = keep(entries.join(shared, "key"))
+    members_hash = [F.bit_xor(F.xxhash64("id", F.lit(i))).alias(f"hash_{i}") for i in range(2)]
+    buckets = entries.groupBy("key").agg(F.min("id").alias("head"), F.count(F.lit(1)).alias("n"), *members_hash).where("n > 1")
+    buckets = buckets.groupBy("head", "n", "hash_0", "hash_1").agg(F.min("key").alias("key"))
+    members = keep(entries.join(buckets.select("key", "head"), "key"))
 
     compared = keep(members.select("id").distinct())
     to_compare = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(broadcast_if_small(compared), "id")
     sets = keep(shingle_sets(to_compare).dropDuplicates(["id"]))
 
-    def labelled(links: DataFrame) -> DataFrame:
-        components = connected_components(links).select(F.col("node").alias("id"), F.col("component").alias("label"))
-        return keep(compared.join(components, "id", "left").select("id", F.coalesce("label", "id").alias("label")))
-
-    links = None
-    labels = compared.withColumn("label", F.col("id"))
-    turn = 0
-    while True:
-        named = members.join(labels, "id")
-        order = F.xxhash64("id", F.lit(turn)) if turn else F.lit(0).cast("long")
-        heads = keep(
-            named.groupBy("key")
-            .agg(F.min(F.struct(order.alias("o"), "id", "label")).alias("head"), F.min("label").alias("lo"), F.max("label").alias("hi"))
-            .where("lo < hi")
-            .select("key", F.col("head.id").alias("head"), F.col("head.label").alias("head_label"))
-        )
-        pairs = (
-            named.join(heads, "key")
-            .where("label <> head_label")
-            .select(F.least("id", "head").alias("a"), F.greatest("id", "head").alias("b"))
-            .distinct()
-        )
-        found = keep(similar_pairs(pairs, sets, min_similarity))
-        turn += 1
-        if found.isEmpty():
-            if turn > 1:
-                break
-            continue
-        links = found if links is None else links.unionByName(found)
-        labels = labelled(links)
+    def compare(members: DataFrame) -> DataFrame:
+        ends = members.where("id <> head").select(F.least("id", "head").alias("a"), F.greatest("id", "head").alias("b"))
+        return keep(similar_pairs(ends.distinct(), sets, min_similarity))
+
+    # Members unlike their bucket's head are compared with one of their own.
+    links = compare(members)
+    unlike = members.where("id <> head").withColumns({"a": F.least("id", "head"), "b": F.greatest("id", "head")}).join(links, ["a", "b"], "left_anti")
+    second = unlike.groupBy("key").agg(F.min_by("id", F.xxhash64("id", "key")).alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    links = links.unionByName(compare(unlike.select("key", "id").join(second.select("key", "head"), "key")))
+    found = connected_components(links).select(F.col("node").alias("id"), F.col("component").alias("label"))
+    labels = keep(compared.join(found, "id", "left").select("id", F.coalesce("label", "id").alias("label")))
 
     # A bucket of two has compared all it has.
+    named = members.join(labels, "id")
     apart = named.groupBy("key").agg(F.min("label").alias("lo"), F.max("label").alias("hi"), F.count(F.lit(1)).alias("n"))
     apart = keep(members.join(apart.where("lo < hi AND n > 2").select("key"), "key").select("id").distinct())
     if not apart.isEmpty():
         found = keep(similar_pairs(rare_pairs(sets.join(apart, "id").join(labels, "id"), min_similarity), sets, min_similarity))
         if not found.isEmpty():
-            labels = labelled(found if links is None else links.unionByName(found))
+            label = lambda end: labels.select(F.col("id").alias(end), F.col("label").alias(f"label_{end}"))
+            joined = connected_components(found.join(label("a"), "a").join(label("b"), "b").select("label_a", "label_b"))
+            joined = joined.select(F.col("node").alias("label"), "component")
+            labels = keep(labels.join(joined, "label", "left").select("id", F.coalesce("component", "label").alias("label")))
 
     groups = texts.select("digest", "text_id").join(labels.withColumnRenamed("id", "text_id"), "text_id", "left")
     groups = keep(groups.select("digest", "text_id", F.coalesce("label", "text_id").alias("group_id")))
     return sketched.select("digest", F.col("id").alias(id_col)).join(groups, "digest").select(id_col, "text_id", "group_id")
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stand for their group: those of its smallest id. All columns stay.
+def drop_near_duplicates(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """One row of each group of equal and similar texts, with all its columns.
 
-    Rows without an id belong to no group and stay.
+    Rows are told apart by a number of their own, so null and repeated ids change nothing.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col).where(F.col(id_col) != F.col("group_id")).select(id_col).distinct()
-    return docs.join(groups, id_col, "left_anti")
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "near-duplicates")
+    repeats = near_duplicate_groups(numbered, "_row", text_col).where("_row <> group_id").select("_row")
+    return numbered.join(repeats, "_row", "left_anti").drop("_row")

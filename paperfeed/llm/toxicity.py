@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"\w+")
-MEMO_WORDS = 500_000
+MEMO_WORDS = 200_000
 
 
 @dataclass(frozen=True)
@@ -57,12 +57,9 @@ class _WordHashes(dict):
         return h
 
 
-_hashes = _WordHashes()
-
-
-def features(text: str | None, coordinates: int) -> np.ndarray:
+def features(text: str | None, coordinates: int, hashes: _WordHashes) -> np.ndarray:
     """Coordinates of the text's words, neighbouring pairs and one-word skips, repeats included."""
-    words = np.fromiter(map(_hashes.__getitem__, WORD.findall((text or "").lower())), np.uint64)
+    words = np.fromiter(map(hashes.__getitem__, WORD.findall((text or "").lower())), np.uint64)
     mixed = words * np.uint64(0x9E3779B97F4A7C15)
     all_hashes = np.concatenate([words, mixed[:-1] + words[1:], (mixed[:-2] ^ np.uint64(0x5851F42D)) + words[2:]])
     all_hashes = (all_hashes ^ (all_hashes >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -116,9 +113,9 @@ def fit(
     sample = marked.orderBy("_order", "_id").limit(settings.max_training_rows)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, ys = [], []
+        rows, ys, hashes = [], [], _WordHashes()
         for batch in batches:
-            rows += [np.unique(features(t.as_py(), settings.coordinates)).astype(np.int32) for t in batch.column(0)]
+            rows += [np.unique(features(t.as_py(), settings.coordinates, hashes)).astype(np.int32) for t in batch.column(0)]
             ys += batch.column(1).to_pylist()
         if rows:
             bias, at, w = ftrl(rows, np.array(ys, float), settings)
@@ -147,12 +144,12 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(model.coordinates, np.float32)
+        hashes, table = _WordHashes(), np.zeros(model.coordinates, np.float32)
         table[model.features] = model.weights
         for batch in batches:
             sums = np.empty(len(batch))
             for i, text in enumerate(batch.column(1)):
-                at = features(text.as_py(), model.coordinates)
+                at = features(text.as_py(), model.coordinates, hashes)
                 sums[i] = table[np.unique(at[table[at] != 0])].sum()
             with np.errstate(over="ignore"):
                 scores = 1 / (1 + np.exp(-(sums + model.bias)))
