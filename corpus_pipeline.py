@@ -15,10 +15,11 @@ from paperfeed.settings import run_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that the toxicity model scores 0.5 or more. Rows without an id stay unscored."""
+    """Drop the documents that the toxicity model scores 0.5 or more, also those without an id of their own."""
     model = toxicity.fit(docs, table(spark, data_dir, "labels").where(~held_out()))
-    rejected = toxicity.score(docs.where("doc_id IS NOT NULL"), model).where("score >= 0.5").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.withColumn("_text_key", F.xxhash64(F.lit("text"), F.coalesce("text", F.lit(""))))
+    rejected = toxicity.score(keyed, model, "_text_key").where("score >= 0.5").select("_text_key").distinct()
+    return keyed.join(rejected, "_text_key", "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
