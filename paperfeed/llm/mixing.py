@@ -46,7 +46,8 @@ def mix_sources(
     listed is left out, and a null source is one of its own. Without ``weights`` a source weighs
     its row count to the power ``flatten``, which lifts small sources. The mix has ``total_rows``
     rows on average, by default as many as ``docs``. All columns stay, and ``copy`` numbers a
-    row's copies from 1. Rows that are equal in every column are repeated equally often.
+    row's copies from 1, unless ``docs`` has a column of that name, which then stays instead. Rows
+    that are equal in every column are repeated equally often.
     """
     counts = docs.groupBy(F.col(source_col).alias("_source")).agg(F.count(F.lit(1)).alias("_rows"))
     if weights is None:
@@ -55,23 +56,28 @@ def mix_sources(
         schema = f"_name {docs.schema[source_col].dataType.simpleString()}, _weight double"
         given = docs.sparkSession.createDataFrame([(k, float(v)) for k, v in weights.items()], schema)
         counts = counts.join(given, F.col("_source").eqNullSafe(F.col("_name")))
+    numbered = [] if "copy" in map(str.lower, docs.columns) else ["copy"]
     size = counts.agg(F.sum("_weight"), F.sum("_rows")).first()
     if not size[0]:
-        return docs.limit(0).withColumn("copy", F.lit(1))
+        return docs.limit(0).select("*", *[F.lit(1).alias(c) for c in numbered])
     rate = F.lit(float(total_rows or size[1])) * F.col("_weight") / F.lit(float(size[0])) / F.col("_rows")
     steps = counts.select("_source", poisson_steps(rate).alias("_steps"))
 
-    row_hash = lambda *more: F.xxhash64(F.lit(seed), *[F.lit(m) if isinstance(m, str) else m for m in more], *map(docs.__getitem__, docs.columns))
+    columns = [docs[c] for c in docs.columns]
     uniform = (F.shiftright(F.col("_hash"), 11) + F.lit(1 << 52)) / F.lit(float(1 << 53))
     copies = (
-        docs.withColumn("_hash", row_hash("copies"))
-        .join(broadcast_if_small(steps), F.col(source_col).eqNullSafe(F.col("_source")))
+        docs.select(
+            F.struct(*columns).alias("_row"),
+            docs[source_col].alias("_from"),
+            F.xxhash64(F.lit(seed), F.lit("copies"), *columns).alias("_hash"),
+        )
+        .join(broadcast_if_small(steps), F.col("_from").eqNullSafe(F.col("_source")))
         .withColumn("_copies", F.size(F.filter("_steps", lambda p: p <= uniform)))
         .where("_copies > 0")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+        .select("_row", "_hash", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy"))
     )
     return (
         copies.repartition(F.xxhash64("_hash", "copy", F.lit("partition")))
         .sortWithinPartitions(F.xxhash64("_hash", "copy", F.lit("position")))
-        .select(*docs.columns, "copy")
+        .select("_row.*", *numbered)
     )

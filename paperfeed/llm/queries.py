@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperfeed.llm import bpe, collocations, exact_copies, exact_search, graph_search, mixing, secrets, toxicity, warc
+from paperfeed.llm.mirrored_pages import mirrored_urls
 from paperfeed.llm.near_duplicates import near_duplicate_groups
 from paperfeed.llm.periodic_runs import periodic_runs
 from paperfeed.llm.repeated_passages import remove_repeats
+from paperfeed.llm.url_filter import judge_urls
 from paperfeed.settings import run_dir
 
 
@@ -57,6 +59,12 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages may be used: host rules decide first, then the list of pages that republish other hosts' articles."""
+    pages = table(spark, data_dir, "pages")
+    return judge_urls(pages, mirrored_urls(pages))
+
+
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five vectors of highest integer inner product for every fiftieth vector."""
     return exact_search.top_products(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)

@@ -4,7 +4,8 @@ Plain patterns find assigned passwords and tokens, access keys and long hex stri
 keyword announces look like any other base64 or hex run, so those runs are decoded and reported
 only when the bytes parse: nested length fields of a DER key must fill their parents exactly, an
 SSH key must be a chain of length-prefixed fields, and a signed token must start with a JSON
-header that names its algorithm.
+header that names its algorithm. Public keys, certificates and signatures parse as well, but their
+fields differ from a private key's, and they are no secrets.
 """
 
 from __future__ import annotations
@@ -32,13 +33,21 @@ MIN_ASSIGNED = 12
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 
-SIGNED = re.compile(r"(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-ARMOUR = re.compile(r"-----BEGIN ([A-Z0-9 ]{0,40}KEY)-----([A-Za-z0-9+/=\s\\]+)-----END \1-----")
+# Possessive, so that a run without the dots of a token is read once only.
+SIGNED = re.compile(r"([A-Za-z0-9_-]++)(\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]*+)?")
+# An encrypted key may name its cipher and start value in two header lines.
+ARMOUR = re.compile(
+    r"-----BEGIN ([A-Z0-9 ]{0,40}PRIVATE KEY)-----"
+    r"(?:(?:\\+[nrt]|\s)*Proc-Type: ?4,ENCRYPTED(?:\\+[nrt]|\s)+DEK-Info: ?[A-Z0-9-]+,([0-9A-Fa-f]+))?"
+    r"([A-Za-z0-9+/=\s\\]+)-----END \1-----"
+)
 # Inside a quoted string, such as a JSON value, line breaks are written as escapes and slashes may be.
 BREAKS = re.compile(r"\\+[nrt]|[\s\\]+")
 ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
 HEX_KEY = re.compile(r"(?:[0-9a-f]{2}){32,}|(?:[0-9A-F]{2}){32,}")
-SEQUENCE, MIN_FIELDS = 0x30, 2
+INTEGER, OCTETS, OBJECT_ID, SEQUENCE = 0x02, 0x04, 0x06, 0x30
+MAX_VERSION = 3
+SSH_MAGIC = b"openssh-key-v1\0"
 
 
 def unbase64(text: str) -> bytes:
@@ -69,28 +78,65 @@ def der_fields(data: bytes) -> list[tuple[int, bytes]] | None:
     return fields
 
 
+def is_private_der(data: bytes) -> bool:
+    """Whether the bytes are one DER sequence with the fields of a private key, plain or encrypted.
+
+    A plain one starts with a small version number. An encrypted one is the cipher's name and a
+    string of bytes. Public keys start with a large number or end with a string of bits.
+    """
+    outer = der_fields(data)
+    if not outer or len(outer) != 1:
+        return False
+    inner = der_fields(outer[0][1])
+    if not inner or len(inner) < 2 or any(der_fields(x) is None for tag, x in inner if tag == SEQUENCE):
+        return False
+    (tag, first), (second, _) = inner[:2]
+    if tag == INTEGER:
+        return len(first) == 1 and first[0] <= MAX_VERSION
+    return tag == SEQUENCE and first[:1] == bytes([OBJECT_ID]) and second == OCTETS and len(inner) == 2
+
+
+def is_private_ssh(data: bytes) -> bool:
+    """Whether SSH's private key format holds: cipher, key derivation with its options, a count, keys."""
+    at, fields = len(SSH_MAGIC), 0
+    while at + 4 <= len(data):
+        # The fourth number counts the keys; all others are lengths.
+        at += 4 + (int.from_bytes(data[at : at + 4], "big") if fields != 3 else 0)
+        fields += 1
+    return at == len(data) and fields >= 6
+
+
 def is_key(data: bytes) -> bool:
-    """Whether the bytes are one DER sequence of well-formed fields, or an SSH key's field chain."""
-    if data[:1] == bytes([SEQUENCE]):
-        outer = der_fields(data)
-        if not outer or len(outer) != 1:
-            return False
-        inner = der_fields(outer[0][1])
-        return bool(inner) and len(inner) >= MIN_FIELDS and all(der_fields(x) is not None for tag, x in inner if tag == SEQUENCE)
-    if data.startswith(b"openssh-key-v1\0"):
-        return True
-    at, fields = 0, []
-    while at + 4 <= len(data) and len(fields) < 16:
-        size = int.from_bytes(data[at : at + 4], "big")
-        fields.append(data[at + 4 : at + 4 + size])
-        at += 4 + size
-    return at == len(data) and len(fields) >= MIN_FIELDS and fields[0].startswith((b"ssh-", b"ecdsa-", b"sk-"))
+    """Whether the bytes are a private key."""
+    if data.startswith(SSH_MAGIC):
+        return is_private_ssh(data)
+    return data[:1] == bytes([SEQUENCE]) and is_private_der(data)
+
+
+def is_armoured_key(armour: re.Match) -> bool:
+    """Whether the armour holds a private key, or whole cipher blocks under a header with a start value."""
+    data = unbase64(BREAKS.sub("", armour[3]))
+    if armour[2]:
+        block = len(armour[2]) // 2
+        return block in (8, 16) and len(data) > 0 and len(data) % block == 0
+    return is_key(data)
+
+
+def signed_tokens(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every signed token: a header and two more parts, joined by dots."""
+    at = text.find("eyJ")
+    while at >= 0:
+        token = SIGNED.match(text, at)
+        whole = bool(token[2]) and is_signed_header(token[1])
+        if whole:
+            yield token.span()
+        at = text.find("eyJ", token.end() if whole else token.end(1))
 
 
 def is_signed_header(text: str) -> bool:
     try:
         header = json.loads(unbase64(text))
-    except ValueError:
+    except (ValueError, RecursionError):
         return False
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 
@@ -104,12 +150,11 @@ def find_secrets(text: str | None) -> list[tuple[int, str, int]]:
         found += [(m.start(), "assign", m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= MIN_ASSIGNED]
     found += [(m.start(), "access", m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), "hex", m.end()) for m in HEX.finditer(text)]
-    if "eyJ" in text:
-        found += [(m.start(), "signed_token", m.end()) for m in SIGNED.finditer(text) if is_signed_header(m[1])]
+    found += [(a, "signed_token", b) for a, b in signed_tokens(text)]
     keys = {(m.start(), m.end()) for m in ENCODED.finditer(text) if is_key(unbase64(m[0]))}
     keys |= {(m.start(), m.end()) for m in HEX_KEY.finditer(text) if is_key(bytes.fromhex(m[0]))}
     if "-----BEGIN " in text:
-        armoured = [(m.start(), m.end()) for m in ARMOUR.finditer(text) if is_key(unbase64(BREAKS.sub("", m[2])))]
+        armoured = [(m.start(), m.end()) for m in ARMOUR.finditer(text) if is_armoured_key(m)]
         keys = {k for k in keys if not any(a <= k[0] and k[1] <= b for a, b in armoured)} | {*armoured}
     found += [(a, "encoded_key", b) for a, b in keys]
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[1]), s[2]))

@@ -8,7 +8,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from paperfeed.llm import exact_search, graph_search, mixing, url_filter, warc
+from paperfeed.llm import exact_search, graph_search, mixing, mirrored_pages, queries, url_filter, warc
 from paperfeed.settings import run_dir
 
 
@@ -32,6 +32,43 @@ def test_url_rules_and_list(spark):
     assert url_filter.judge_urls(pages.limit(0), listed.limit(0)).count() == 0
 
 
+def test_the_exact_join_removes_false_positives(spark, monkeypatch):
+    # A filter of one block with 3,000 URLs in it takes every URL for a listed one.
+    monkeypatch.setattr(url_filter, "MAX_BLOCKS", 1)
+    listed = spark.range(3000).selectExpr("concat('http://bad.org/', id) AS url")
+    words = url_filter.bloom_filter(listed.select(url_filter.canonical(F.col("url")).alias("url")), 1).collect()
+    assert [(r.w0, r.w1, r.w2, r.w3) for r in words] == [(-1, -1, -1, -1)]
+    pages = spark.range(2000, 4000).selectExpr("id AS page_id", "concat('https://www.bad.org/', id) AS url")
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, listed).collect()}
+    assert got == {i: "block" if i < 3000 else "allow" for i in range(2000, 4000)}
+
+
+def test_republished_articles_are_blocked(spark, scratch_dir):
+    page = lambda menu, body: f"<html><nav>{menu}</nav><article class='x'>{body}</article></html>"
+    long, other = "<p>An article.</p>" * 20, "<p>Another one.</p>" * 20
+    rows = [
+        (1, "https://first.org/a", page("one", long)),
+        (2, "https://copy.org/b", page("two", long.upper())),
+        (3, "https://www.first.org/c", page("three", long)),
+        (4, "https://own.org/d", page("four", other)),
+        (5, "https://x.org/e", page("five", "short")),
+        (6, "https://y.org/f", page("six", "short")),
+        (7, "https://shop.com/g", page("seven", long)),
+        (8, None, page("eight", long)),
+        (9, "https://z.org/h", None),
+        (10, "https://z.org/i", ""),
+        (11, "https://plain.org/j", long),
+        (12, "https://plainer.org/k", long),
+        (12, "https://plainer.org/k", long),
+    ]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.url for r in mirrored_pages.mirrored_urls(pages).collect()} == {rows[i - 1][1] for i in (2, 7, 12)}
+    assert mirrored_pages.mirrored_urls(pages.limit(0)).isEmpty()
+    pages.write.parquet(f"{scratch_dir}/pages.parquet")
+    got = queries.url_verdicts(spark, scratch_dir).collect()
+    assert len(got) == 13 and {r.page_id for r in got if r.verdict == "block"} == {2, 12}
+
+
 def test_archives_round_trip(spark):
     big = "<p>\r\n\r\nWARC/1.1 é</p>" * 80
     rows = [(1, "http://a/x", big), (2, None, big), (3, "http://a/y", big), (4, "http://a/z", "é"), (5, "u", None), (6, "u", "é")]
@@ -60,6 +97,10 @@ def test_mix_reaches_its_weights(spark):
     again = mixing.mix_sources(docs.repartition(7), {"big": 1, None: 1})
     assert mixed.exceptAll(again).isEmpty() and again.exceptAll(mixed).isEmpty()
     assert mixing.mix_sources(docs.limit(0)).count() == 0
+    clashing = docs.selectExpr("source", "'mine' AS copy", "doc_id AS _hash", "1 AS _source")
+    for rows in (clashing, clashing.limit(0)):
+        assert mixing.mix_sources(rows).columns == clashing.columns
+    assert mixing.mix_sources(clashing).where("copy != 'mine' OR _source != 1").isEmpty()
 
 
 def test_top_products_equal_brute_force(spark):
