@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 # One trailing, lower-case ".pdf" at the very end of the text (\z: no newline allowance).
 PDF_SUFFIX = r"\.pdf\z"
+# Blanks, a file ending or a version at the end, in any order and number; blanks at the start.
+EXTRAS = r"\A[ \t\r\n]+|(?:[ \t\r\n]|\.[pP][dD][fF]|[vV][0-9]+)+\z"
 
 
 def clean_paper_id(c: Column) -> Column:
@@ -15,6 +17,11 @@ def clean_paper_id(c: Column) -> Column:
     return F.regexp_replace(c.cast("string"), PDF_SUFFIX, "")
 
 
+def bare_paper_id(c: Column) -> Column:
+    """The ID without blanks around it and without file endings and versions after it."""
+    return F.regexp_replace(c, EXTRAS, "")
+
+
 def has_pdf_suffix(c: Column) -> Column:
     """True where :func:`clean_paper_id` changes the ID."""
     return c.rlike(PDF_SUFFIX)

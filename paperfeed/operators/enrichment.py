@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperfeed.functions.fields import primary_code
+from paperfeed.functions.ids import bare_paper_id
 
 
 def union_interactions(ratings: DataFrame, implicit: DataFrame) -> DataFrame:
@@ -75,6 +76,12 @@ def missing_from_catalog(papers: DataFrame, catalog: DataFrame) -> DataFrame:
     return papers.join(catalog.select("arxiv_id").distinct(), "arxiv_id", "left_anti")
 
 
+def misspelt_ids(missing: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``missing`` with ``catalog_id``: the catalog's ID that is the paper's bare ID, or null where the catalog has none."""
+    known = catalog.select(F.col("arxiv_id").alias("catalog_id")).distinct()
+    return missing.join(known, bare_paper_id(F.col("arxiv_id")) == F.col("catalog_id"), "left")
+
+
 def merge_answers(papers: DataFrame, waiting: DataFrame, answers: DataFrame) -> DataFrame:
     """``arxiv_id, category, source``: the category table completed by a lookup service's answers.
 

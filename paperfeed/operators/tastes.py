@@ -10,6 +10,8 @@ hold at most one row per user and code; no step pairs users with papers they hav
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -61,10 +63,13 @@ def backed_share(share: Column, part: Column, all_: Column, backing: float) -> C
     return (part + F.lit(backing) * share) / (all_ + F.lit(backing))
 
 
-def predict_votes(votes: DataFrame) -> DataFrame:
-    """The test votes of ``split_votes`` with ``score``, the expected chance of an upvote."""
+def predict_votes(votes: DataFrame, levels: Sequence[list[str]] = LEVELS) -> DataFrame:
+    """The test votes of ``split_votes`` with ``score``, the expected chance of an upvote.
+
+    ``levels`` names the columns that each level of taste is counted by, the widest first.
+    """
     train, scored = votes.where("train"), votes.where("NOT train").withColumn("score", F.lit(0.5))
-    for level, keys in enumerate(LEVELS):
+    for level, keys in enumerate(levels):
         counts = train.groupBy(*keys).agg(F.sum("up").alias("_up"), F.count(F.lit(1)).alias("_n"))
         if keys:
             scored = scored.join(counts, keys, "left")

@@ -39,6 +39,10 @@ class Tables:
     def abstract_sentences(self) -> DataFrame:
         return logs.read_abstract_sentences(self.spark, self.path("abstract_sentences"), self.fmt)
 
+    def field_abstracts(self) -> DataFrame:
+        """Sentences of the abstracts that models learn from."""
+        return logs.read_abstract_sentences(self.spark, self.path("field_abstracts"), self.fmt)
+
     def archive_fields(self) -> DataFrame:
         return logs.read_archive_fields(self.spark, self.path("archive_fields"), self.fmt)
 

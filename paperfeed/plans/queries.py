@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from paperfeed import settings
 from paperfeed.operators import (
-    accounts, active_ranges, activity, baskets, categories, cleaning, enrichment, graph, keywords, recommend, related, sessions, tastes,
+    abstracts, accounts, active_ranges, activity, baskets, categories, cleaning, enrichment, graph, keywords, recommend, related, sessions, tastes,
     upvotes, users, vote_stats,
 )
 from paperfeed.plans import batch
@@ -306,6 +306,32 @@ def paper_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return keywords.paper_keywords(Tables(spark, data_dir).abstract_sentences())
 
 
+def _topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    papers = abstracts.abstract_words(Tables(spark, data_dir).field_abstracts())
+    if papers.isEmpty():
+        return papers.select("arxiv_id", "held_out", F.lit(0).alias("topic"), F.lit(0.0).alias("share"))
+    path = settings.run_dir(spark, "topics")
+    abstracts.learn_topics(papers, path)
+    return abstracts.main_topics(papers, path)
+
+
+def abstract_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main topic of every abstract. The topics are learned from four fifths of the papers and stored."""
+    return _topics(spark, data_dir)
+
+
+def field_from_abstract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every paper's main field as its abstract suggests it, next to the one that the catalog knows."""
+    t = Tables(spark, data_dir)
+    known = categories.catalog_primary_categories(t.catalog(), t.archive_fields()).where("categories IS NOT NULL")
+    return abstracts.predict_fields(abstracts.abstract_words(t.field_abstracts()), known)
+
+
+def new_paper_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How users will vote on papers without any votes, judged by their votes on papers of the same topic."""
+    return abstracts.new_paper_scores(Tables(spark, data_dir).panel_votes(), _topics(spark, data_dir))
+
+
 def approx_distinct_papers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct papers per log and over both."""
     t = Tables(spark, data_dir)
@@ -413,6 +439,12 @@ def uncatalogued_papers(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment.missing_from_catalog(per_paper, t.catalog())
 
 
+def misspelt_paper_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog paper that each unknown ID means, so that it needs no lookup."""
+    found = enrichment.misspelt_ids(uncatalogued_papers(spark, data_dir), Tables(spark, data_dir).catalog())
+    return found.select("arxiv_id", "catalog_id", "votes", "interactions")
+
+
 def field_vote_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Votes per main field of the voted paper, with the upvote rate."""
     t = Tables(spark, data_dir)
