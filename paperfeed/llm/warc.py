@@ -8,8 +8,9 @@ any file system that Spark knows will do, and lost tasks are simply repeated.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
-import zlib
+import io
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -23,6 +24,9 @@ MIN_REVISIT_BYTES = 1000
 #: Records end with two line breaks, which the text writer puts after each line.
 LINE, END = "\r\n", "\r\n\r\n"
 RECORDS_PER_FILE = 5000
+#: How much of an archive is unpacked at once, and how many bytes of payload go to Spark together.
+UNPACKED_BYTES = 1 << 20
+BATCH_BYTES = 16 << 20
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 DATE = "2024-01-01T00:00:00Z"
 
@@ -99,21 +103,21 @@ def write_captures(
 
 
 def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields (names in lower case) and block of each record of an archive, gzipped or not."""
+    """Header fields (names in lower case) and block of each record of an archive, gzipped or not.
+
+    The archive is unpacked record by record, so one record's block is all that is held at a time.
+    """
+    stream = io.BytesIO(data)
     if data[:2] == b"\x1f\x8b":
-        parts = []
-        while data:  # an archive may hold a gzip member for each record
-            unpacker = zlib.decompressobj(31)
-            parts.append(unpacker.decompress(data))
-            data = unpacker.unused_data
-        data = b"".join(parts)
-    at = 0
-    while (start := data.find(b"WARC/", at)) >= 0:
-        middle = data.index(b"\r\n\r\n", start)
-        lines = data[start:middle].decode("utf-8", "replace").split("\r\n")[1:]
-        fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
-        at = middle + 4 + int(fields["content-length"])
-        yield fields, data[middle + 4 : at]
+        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), UNPACKED_BYTES)
+    while line := stream.readline():
+        if not line.startswith(b"WARC/"):
+            continue  # line breaks between two records
+        fields = {}
+        while line := stream.readline().rstrip(b"\r\n"):
+            name, _, value = line.decode("utf-8", "replace").partition(":")
+            fields[name.strip().lower()] = value.strip()
+        yield fields, stream.read(int(fields["content-length"]))
 
 
 RECORD = "type string, record_id string, concurrent_to string, refers_to string, url string, payload_bytes long, payload_digest string, payload binary"
@@ -130,9 +134,10 @@ def read_records(spark: SparkSession, path: str, keep_payload: bool = True) -> D
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([(n, {"long": pa.int64(), "binary": pa.binary()}.get(t, pa.string())) for n, t in (c.split() for c in RECORD.split(", "))])
         plain = lambda value: value and value.strip("<>")
+        packed = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
         for batch in batches:
             for content in batch.column(0):
-                rows = []
+                rows, held = [], 0
                 for fields, block in parse_records(content.as_py()):
                     kind, http, payload = fields["warc-type"], b"", block
                     if fields.get("content-type", "").startswith("application/http"):
@@ -153,9 +158,12 @@ def read_records(spark: SparkSession, path: str, keep_payload: bool = True) -> D
                             payload if keep_payload else None,
                         )
                     )
-                for a in range(0, len(rows), 1000):
-                    columns = zip(*rows[a : a + 1000])
-                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+                    held += len(payload) if keep_payload else 0
+                    if len(rows) == 1000 or held >= BATCH_BYTES:
+                        yield packed(rows)
+                        rows, held = [], 0
+                if rows:
+                    yield packed(rows)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
     return files.select("content").mapInArrow(run, RECORD)

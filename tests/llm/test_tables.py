@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import random
 
@@ -85,6 +86,16 @@ def test_archives_round_trip(spark):
         assert captures[i].request.url == url and captures[i].metadata.concurrent_to == response.record_id
 
 
+def test_archives_are_unpacked_record_by_record():
+    record = lambda block: b"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (len(block), block)
+    blocks = [b"", b"WARC/1.1\r\n\r\n", b"x" * 3_000_000, b"\n"]
+    members = b"".join(gzip.compress(record(b)) for b in blocks)
+    for archive in (members, gzip.compress(b"".join(map(record, blocks))), b"".join(map(record, blocks))):
+        assert [block for _, block in warc.parse_records(archive)] == blocks
+    assert next(warc.parse_records(members))[0] == {"warc-type": "response", "content-length": "0"}
+    assert list(warc.parse_records(b"")) == []
+
+
 def test_mix_reaches_its_weights(spark):
     rows = [(i, "big" if i % 10 else None, "t") for i in range(20_000)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, copy_of string")
