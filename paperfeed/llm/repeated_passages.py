@@ -5,7 +5,9 @@ That hash is the key by which windows of 50 bytes are dealt, so equal windows me
 
 1. Chunks of documents send the keys of their windows, four bytes each, to buckets.
 2. Buckets answer which keys occur in more than one document. Most text ends here.
-3. Chunks send the text around the remaining windows to the keys' buckets.
+3. Chunks send the text around the remaining windows to the keys' buckets. Of equal texts in one
+   chunk only that with the smallest id travels, since the others are repeats already. A passage
+   that a large share of all documents holds thus reaches its bucket once for each chunk.
 4. Buckets sort the suffixes that start there and find equal windows among neighbours.
 5. Chunks cut the windows that a document with a smaller id holds.
 
@@ -20,6 +22,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -152,6 +155,14 @@ class PrefixHashes:
         return order
 
 
+def known_repeats(texts: list[bytes], ids: np.ndarray) -> np.ndarray:
+    """Which of the texts are also listed under a smaller id."""
+    least: dict[bytes, int] = {}
+    for text, i in zip(texts, ids.tolist()):
+        least[text] = min(i, least.get(text, i))
+    return np.fromiter((least[text] for text in texts), np.int64, len(texts)) < ids
+
+
 class HashFailure(Exception):
     """Two different strings had the same hash."""
 
@@ -215,8 +226,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     asked_type = pa.schema([("bucket", pa.int64()), ("chunk", pa.int64()), ("keys", pa.binary()), ("several", pa.binary())])
     answer_type = pa.schema([("chunk", pa.int64()), ("bucket", pa.int64()), ("shared", pa.binary())])
     run_columns = {"keys": np.uint64, "ids": np.int64, "docs": np.int32, "at": np.int64, "counts": np.int32, "text": np.uint8}
-    runs_type = pa.schema([("bucket", pa.int64()), ("chunk", pa.int64()), *[(c, pa.binary()) for c in run_columns]])
     range_columns = {"docs": np.int32, "starts": np.int64, "ends": np.int64}
+    runs_type = pa.schema([("bucket", pa.int64()), ("chunk", pa.int64()), *[(c, pa.binary()) for c in run_columns]])
     ranges_type = pa.schema([("chunk", pa.int64()), *[(c, pa.binary()) for c in range_columns]])
 
     def ask(rows: pa.Table) -> pa.Table:
@@ -253,6 +264,17 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         chosen = np.flatnonzero(shared[place])
         chosen = chosen[np.argsort(buckets[place[chosen]], kind="stable")]
         out, number = [], rows.column("chunk")[0].as_py()
+
+        several = np.flatnonzero(np.bincount(place)[place[chosen]] > 1) if len(chosen) else chosen
+        data, first = chunk.data.tobytes(), at[chosen[several]]
+        last = first + counts[chosen[several]] + WINDOW - 1
+        repeat = np.zeros(len(chosen), bool)
+        repeat[several] = known_repeats([data[a:b] for a, b in zip(first.tolist(), last.tolist())], chunk.ids[docs_[chosen[several]]])
+        if repeat.any():
+            run = chosen[repeat]
+            columns = {"docs": docs_[run], "at": at[run] - chunk.starts[docs_[run]], "counts": counts[run]}
+            out.append((number, number, *[columns.get(c, run[:0]).astype(t).tobytes() for c, t in run_columns.items()]))
+        chosen = chosen[~repeat]
         for bucket, part in by_bucket(buckets[place[chosen]]):
             run = chosen[part]
             columns = {
@@ -267,6 +289,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return table(runs_type, out)
 
     def compare(rows: pa.Table) -> pa.Table:
+        compared = pc.greater(pc.binary_length(rows.column("text")), 0)
+        known = []  # runs that came without their text are repeats as a whole
+        for row in rows.filter(pc.invert(compared)).to_pylist():
+            docs_, at, counts = (np.frombuffer(row[c], run_columns[c]) for c in ("docs", "at", "counts"))
+            known.append((row["chunk"], docs_.tobytes(), at.tobytes(), (at + counts + WINDOW - 1).tobytes()))
+        rows = rows.filter(compared)
+        if not rows.num_rows:
+            return table(ranges_type, known)
         keys, ids, docs_, at, counts, data = (joined(rows.column(c), t) for c, t in run_columns.items())
         counts = counts.astype(np.int64)
         sizes = counts + WINDOW - 1
@@ -286,7 +316,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         ranges = {"docs": docs_[run[first]], "starts": at[run[first]] + offset[first], "ends": at[run[first]] + offset[last] + WINDOW}
         chunks = np.repeat(rows.column("chunk").to_numpy(), [len(k) // 8 for k in rows.column("keys").to_pylist()])[run[first]]
         return table(
-            ranges_type, [(c, *[ranges[n][s].astype(t).tobytes() for n, t in range_columns.items()]) for c, s in by_bucket(chunks)]
+            ranges_type, known + [(c, *[ranges[n][s].astype(t).tobytes() for n, t in range_columns.items()]) for c, s in by_bucket(chunks)]
         )
 
     removed_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
