@@ -11,9 +11,9 @@ That hash is the key by which windows of 50 bytes are dealt, so equal windows me
 4. Buckets sort the suffixes that start there and find equal windows among neighbours.
 5. Chunks cut the windows that a document with a smaller id holds.
 
-The sort is a mergesort that compares suffixes by the hashes of their prefixes: a binary search
-for the longest common prefix, then one byte. Strings that hashes call equal are compared byte by
-byte; should a hash have failed, the bucket is sorted again with other hashes.
+The sort compares eight bytes at a time and goes on only with suffixes that are still equal, so its
+time hardly depends on how many texts share a key. Whole texts are told apart by hashes first and
+compared byte by byte; should a hash have failed, the bucket is compared again with other hashes.
 """
 
 from __future__ import annotations
@@ -117,42 +117,25 @@ class PrefixHashes:
     def of(self, start: np.ndarray, size) -> np.ndarray:
         return (self.sums[start + size] - self.sums[start]) * self.up[start]
 
-    def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Length of the longest common prefix of the windows at ``a`` and ``b``, by binary search."""
-        length, step = np.zeros(len(a), np.int64), 1 << (WINDOW.bit_length() - 1)
-        while step:
-            fits = length + step <= WINDOW
-            size = np.where(fits, step, 0)
-            length += np.where(self.of(a + length, size) == self.of(b + length, size), size, 0)
-            step //= 2
-        return length
-
-    def precedes(self, a: np.ndarray, b: np.ndarray, or_equal: np.ndarray) -> np.ndarray:
-        length = self.common(a, b)
-        at = np.minimum(length, WINDOW - 1)
-        return np.where(length == WINDOW, or_equal, self.data[a + at] < self.data[b + at])
-
-    def sort(self, suffixes: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Mergesort each group of suffixes; returns the order. Groups lie one after another."""
-        order = np.arange(len(suffixes))
-        start, end = np.repeat(first, sizes), np.repeat(first + sizes, sizes)
-        slot, width = np.arange(len(suffixes)), 1
-        while width < sizes.max(initial=0):
-            block = (slot - start) // width
-            low = np.minimum(start + (block ^ 1) * width, end)
-            a, b = low.copy(), np.minimum(low + width, end)
-            open_slots = np.flatnonzero(a < b)
-            while len(open_slots):  # how many of the neighbouring run come before this suffix
-                middle = (a[open_slots] + b[open_slots]) // 2
-                before = self.precedes(suffixes[order[middle]], suffixes[order[open_slots]], block[open_slots] % 2 == 1)
-                a[open_slots[before]] = middle[before] + 1
-                b[open_slots[~before]] = middle[~before]
-                open_slots = open_slots[a[open_slots] < b[open_slots]]
-            target = start + np.minimum(block, block ^ 1) * width + (slot - start - block * width) + (a - low)
-            merged = np.empty_like(order)
-            merged[target] = order
-            order, width = merged, width * 2
-        return order
+
+def sort_windows(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order of the suffixes at ``at`` by their first 50 bytes, and which places in it start a new string.
+
+    Eight bytes are compared at a time, and only suffixes that still equal a neighbour are sorted on.
+    """
+    words = np.ndarray((len(data) - 7,), ">u8", data, strides=(1,))
+    word = words[at].astype(np.uint64)
+    order = np.argsort(word)
+    new = np.append(True, np.diff(word[order]) != 0)
+    for offset in (*range(8, WINDOW - 8, 8), WINDOW - 8):
+        open_slots = np.flatnonzero(~new | ~np.append(new[1:], True))
+        if not len(open_slots):
+            break
+        word = words[at[order[open_slots]] + offset].astype(np.uint64)
+        step = np.lexsort((word, np.cumsum(new[open_slots])))
+        order[open_slots], word = order[open_slots[step]], word[step]
+        new[open_slots[1:]] |= word[1:] != word[:-1]
+    return order, new
 
 
 def known_repeats(texts: list[bytes], ids: np.ndarray) -> np.ndarray:
@@ -189,19 +172,9 @@ def first_holders(keys: np.ndarray, ids: np.ndarray, starts: np.ndarray, counts:
     chosen = np.flatnonzero(np.bincount(key_no)[key_no] > 1)
     at = spans(starts[model[chosen]], counts[model[chosen]])
     window = spans(model_first[chosen], counts[model[chosen]])
-    groups = mix(np.repeat(keys[model[chosen]], counts[model[chosen]]) + hashes.of(at, 8))  # dealt by their first bytes
-    dealt = np.argsort(groups, kind="stable")
-    if len(dealt):
-        at, window, groups = at[dealt], window[dealt], groups[dealt]
-        first = np.flatnonzero(np.append(True, groups[1:] != groups[:-1]))
-        order = hashes.sort(at, first, np.diff(np.append(first, len(groups))))
-        at, window, groups = at[order], window[order], groups[order]
-        same = np.append(False, (groups[1:] == groups[:-1]) & (hashes.common(at[:-1], at[1:]) == WINDOW))
-        equal = np.flatnonzero(same)
-        for i in range(WINDOW):
-            if not np.array_equal(data[at[equal] + i], data[at[equal - 1] + i]):
-                raise HashFailure
-        first = np.flatnonzero(~same)
+    if len(at):
+        order, new = sort_windows(data, at)
+        first, window = np.flatnonzero(new), window[order]
         holders[window] = np.repeat(np.minimum.reduceat(holders[window], first), np.diff(np.append(first, len(at))))
     return holders[spans(model_first[kind], counts)]
 
