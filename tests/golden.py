@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from pathlib import Path
+
 # Twelve invented votes covering: a leap-day global minimum, a gap of exactly 3600 s and of
 # 3600.000001 s, a fractional time, a '.pdf' suffix and a version suffix, undated votes tied
 # in file order, a user with only undated votes, rating 0 and a vote after the as-of date.
@@ -20,3 +23,14 @@ GOLDEN_RATINGS = [
     (11, "2101.00005", 5, 0, "2024-06-01 00:00:00"),
 ]
 RATINGS_SCHEMA = "seq long, arxiv_id string, user_id long, rating int, time string"
+
+
+def frequent_voter(spark, votes):
+    """One user who votes every other hour, so that each vote is a session of its own."""
+    start = dt.datetime(2020, 1, 1)
+    rows = [(i, f"p{i * 7919 % 100003:06d}", 1, 1, f"{start + dt.timedelta(hours=2 * i):%Y-%m-%d %H:%M:%S}") for i in range(votes)]
+    return spark.createDataFrame(rows, RATINGS_SCHEMA)
+
+
+def stored_bytes(path):
+    return sum(file.stat().st_size for file in Path(path).rglob("*.parquet"))

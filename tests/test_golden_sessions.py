@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from paperfeed.functions.ids import clean_paper_id
 from paperfeed.operators import cleaning, sessions, users, vote_stats
-from tests.golden import GOLDEN_RATINGS, RATINGS_SCHEMA
+from paperfeed.plans.batch import build_sessions
+from tests.golden import GOLDEN_RATINGS, RATINGS_SCHEMA, frequent_voter, stored_bytes
 
 T = dt.datetime
 
@@ -139,3 +140,10 @@ def test_session_count_by_gap_matches_separate_runs(filled):
         single = sessions.sessionize(filled, t)
         expected = (single.select("user_id", "session_id").distinct().count(), single.count())
         assert got[t] == expected
+
+
+def test_stored_histories_take_little_room(spark, scratch_dir):
+    path = build_sessions(frequent_voter(spark, 1500), scratch_dir).sessions
+    rows = spark.read.parquet(path).select("session_id", F.length("history").alias("length")).collect()
+    assert [r.session_id for r in rows] == list(range(1, 1501))
+    assert stored_bytes(path) < sum(r.length or 0 for r in rows) / 50
