@@ -7,6 +7,7 @@ import itertools
 import random
 import statistics
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -122,11 +123,11 @@ def test_streamed_matches_equal_the_batch_join(spark, scratch_dir):
         for part in range(parts):
             df.where(f"least(seq * {parts} div 800, {parts - 1}) = {part}").coalesce(1).write.parquet(f"{paths[name]}/{part}")
     store = f"{scratch_dir}/store"
-    follow_reads(spark, f"{paths['reads']}/*", f"{paths['votes']}/[0-2]", store)
+    follow_reads(spark, f"{paths['reads']}/*", f"{paths['votes']}/[0-2]", store, batch_bytes=1)
     early = spark.read.parquet(f"{store}/matches").count()
     got = None
     for _ in range(2):  # the second run finds nothing new
-        got = [tuple(r) for r in spark.read.parquet(follow_reads(spark, f"{paths['reads']}/*", f"{paths['votes']}/*", store)).collect()]
+        got = [tuple(r) for r in spark.read.parquet(follow_reads(spark, f"{paths['reads']}/*", f"{paths['votes']}/*", store, batch_bytes=1)).collect()]
     expected = [tuple(r) for r in match_reads_to_votes(reads, votes).collect()]
 
     parsed = lambda rows: [(i, (p or "").removesuffix(".pdf"), u, dt.datetime.fromisoformat(t)) for i, p, u, t in rows if p and u and t]
@@ -135,3 +136,15 @@ def test_streamed_matches_equal_the_batch_join(spark, scratch_dir):
     }
     assert {r[:2] for r in expected} == plain and len(expected) == len(plain) > 100
     assert Counter(got) == Counter(expected) and 0 < early < len(got)
+
+
+def test_small_files_are_matched_in_one_batch(spark, scratch_dir):
+    reads = spark.createDataFrame([(i, "a", i, "2024-01-01 00:00:00") for i in range(6)], READS)
+    votes = spark.createDataFrame([(i, "a", i, 1, "2024-01-01 00:30:00") for i in range(6)], VOTES)
+    for name, df in (("reads", reads), ("votes", votes)):
+        df.repartitionByRange(6, "seq").write.parquet(f"{scratch_dir}/{name}")
+        assert len(list(Path(scratch_dir, name).glob("*.parquet"))) > 1
+    store = f"{scratch_dir}/store"
+    assert spark.read.parquet(follow_reads(spark, f"{scratch_dir}/reads", f"{scratch_dir}/votes", store)).count() == 6
+    with_rows = [p for p in Path(store, "checkpoint", "offsets").iterdir() if p.name.isdigit()]
+    assert len(with_rows) <= 2  # the second only forgets rows
