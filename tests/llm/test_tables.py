@@ -133,6 +133,20 @@ def test_top_products_equal_brute_force(spark):
     assert exact_search.top_products(rows.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_top_products_of_many_tiles_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(exact_search, "TILE_BYTES", 3000)
+    monkeypatch.setattr(exact_search, "LEAST_ROWS", 100)
+    monkeypatch.setattr(exact_search, "SLICE_SCORES", 500)
+    for largest in (100, 30_000, 2**30):  # sums that need single precision, double precision and 64-bit integers
+        numbers = np.random.default_rng(7).integers(-largest, largest, (700, 6))
+        numbers[100:400] = numbers[100]  # copies, so that many rows tie
+        rows = spark.createDataFrame([(i, v) for i, v in enumerate((numbers / 256).tolist())], "vec_id long, embedding array<double>")
+        got = exact_search.top_products(rows, F.col("vec_id") % 2 == 0).collect()
+        scores = numbers @ numbers.T
+        best = {q: [i for i in np.argsort(-scores[q], kind="stable")[:6] if i != q][:5] for q in range(0, 700, 2)}
+        assert {tuple(r) for r in got} == {(q, n + 1, i, scores[q, i]) for q, found in best.items() for n, i in enumerate(found)}
+
+
 def test_nearest_vectors_equal_brute_force_on_small_tables(spark):
     rnd = random.Random(5)
     vectors = {i: [rnd.gauss(0, 1) for _ in range(6)] for i in range(90)}
