@@ -9,7 +9,9 @@ agree on a coordinate with a probability equal to their weighted Jaccard similar
 Equal texts are collapsed first, so a group of copies costs one row from then on. Texts whose
 signatures agree on a whole band meet in a bucket; buckets with the same members count once. A bucket
 compares its members with two of them, never all pairs. Members still apart then are joined on their
-rarest shingles, one of which any two similar texts share. Each comparison is exact.
+rarest shingles, one of which any two similar texts share. Where many texts hold a shingle, few of them are
+joined with the rest at first, then more and more: whoever has been linked to a family by then is not
+compared with all of it. Each comparison is exact.
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ SLICE_CHARS = 2_000_000
 MEMO_WORDS = 200_000
 #: Rows of one shingle that a task joins; a more common shingle is dealt to several tasks.
 SHINGLE_ROWS = 500
+#: Holders of one shingle that all others are joined with in the first turn, and their growth by turn.
+FIRST_HOLDERS, MORE_HOLDERS = 100, 8
 EMPTY = np.uint64(2**64 - 1)
 
 
@@ -184,37 +188,45 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     )
 
 
-def rare_pairs(sets: DataFrame, least: float) -> DataFrame:
-    """``a, b``: all pairs of ``id, label, shingles`` that differ in label and may be similar enough.
+def rare_fronts(sets: DataFrame, least: float) -> DataFrame:
+    """``id, size, left, shingle``: the shingles of ``id, shingles`` one of which any two sets that are similar enough share.
 
     Shingles are ordered from rare to common. The first one that two sets share has the rest of what
     they share behind it, so in similar sets it stands near the front of both. What a family of texts
     has in common stands further back, unless its texts are similar themselves.
     """
-    entries = sets.select("id", "label", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    entries = sets.select("id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     counts = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    front = stored(
+    return (
         entries.join(counts, "shingle")
-        .groupBy("id", "label", "size")
+        .groupBy("id", "size")
         .agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("ordered"))
-        .select("id", "label", "size", F.size("ordered").alias("_shared"), F.posexplode("ordered").alias("_at", "_entry"))
-        .select("id", "label", "size", (F.col("_shared") - F.col("_at")).alias("left"), F.col("_entry.shingle").alias("shingle"))
-        .where(F.col("left") >= F.lit(least) * F.col("size") - 1e-6),
-        "near-duplicates",
+        .select("id", "size", F.size("ordered").alias("_shared"), F.posexplode("ordered").alias("_at", "_entry"))
+        .select("id", "size", (F.col("_shared") - F.col("_at")).alias("left"), F.col("_entry.shingle").alias("shingle"))
+        .where(F.col("left") >= F.lit(least) * F.col("size") - 1e-6)
     )
+
+
+def rare_pairs(fronts: DataFrame, least: float, holders: int) -> tuple[DataFrame, bool]:
+    """``a, b``: pairs of ``id, label, size, left, shingle`` that differ in label and may be similar enough; and whether these are all.
+
+    Of the sets that hold a shingle, about ``holders`` are joined with all others.
+    """
     # Members of a shingle's largest group are never joined with each other.
-    largest = (
-        front.groupBy("shingle", "label")
+    largest = stored(
+        fronts.groupBy("shingle", "label")
         .agg(F.count(F.lit(1)).alias("n"))
         .groupBy("shingle")
         .agg(F.max_by("label", F.struct("n", "label")).alias("largest"), F.count(F.lit(1)).alias("labels"), F.sum("n").alias("rows"))
         .where("labels > 1")
-        .select("shingle", "largest", F.ceil(F.col("rows") / SHINGLE_ROWS).alias("tasks"))
+        .select("shingle", "largest", "rows", F.ceil(F.least("rows", F.lit(holders)) / SHINGLE_ROWS).alias("tasks")),
+        "near-duplicates",
     )
-    front = stored(front.join(largest, "shingle").withColumn("other", F.col("label") != F.col("largest")).drop("largest"), "near-duplicates")
+    front = stored(fronts.join(largest, "shingle").withColumn("other", F.col("label") != F.col("largest")).drop("largest"), "near-duplicates")
+    chosen = front.where(F.pmod(F.xxhash64("id", "shingle"), F.col("rows")) < holders)
     # The smaller of two similar sets has the shingle even nearer to its front.
     share = least / (1 + least)
-    small = front.where(F.col("left") >= F.lit(2 * share) * F.col("size") - 1e-6)
+    small = lambda side: side.where(F.col("left") >= F.lit(2 * share) * F.col("size") - 1e-6)
 
     def joined(x: DataFrame, y: DataFrame) -> DataFrame:
         x = x.withColumn("task", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tasks") - 1)))
@@ -227,7 +239,8 @@ def rare_pairs(sets: DataFrame, least: float) -> DataFrame:
             .select(F.least("id_x", "id_y").alias("a"), F.greatest("id_x", "id_y").alias("b"))
         )
 
-    return joined(small.where("other"), front).unionByName(joined(small.where("NOT other"), front.where("other"))).distinct()
+    pairs = joined(small(front.where("other")), chosen).unionByName(joined(small(front.where("NOT other")), chosen.where("other")))
+    return pairs.distinct(), largest.where(F.col("rows") > holders).isEmpty()
 
 
 def near_duplicate_groups(
@@ -272,12 +285,15 @@ def near_duplicate_groups(
     apart = named.groupBy("key").agg(F.min("label").alias("lo"), F.max("label").alias("hi"), F.count(F.lit(1)).alias("n"))
     apart = keep(members.join(apart.where("lo < hi AND n > 2").select("key"), "key").select("id").distinct())
     if not apart.isEmpty():
-        found = keep(similar_pairs(rare_pairs(sets.join(apart, "id").join(labels, "id"), min_similarity), sets, min_similarity))
-        if not found.isEmpty():
-            label = lambda end: labels.select(F.col("id").alias(end), F.col("label").alias(f"label_{end}"))
-            joined = connected_components(found.join(label("a"), "a").join(label("b"), "b").select("label_a", "label_b"))
-            joined = joined.select(F.col("node").alias("label"), "component")
-            labels = keep(labels.join(joined, "label", "left").select("id", F.coalesce("component", "label").alias("label")))
+        fronts, holders, all_joined = keep(rare_fronts(sets.join(apart, "id"), min_similarity)), FIRST_HOLDERS, False
+        while not all_joined:
+            pairs, all_joined = rare_pairs(fronts.join(labels, "id"), min_similarity, holders)
+            found, holders = keep(similar_pairs(pairs, sets, min_similarity)), holders * MORE_HOLDERS
+            if not found.isEmpty():
+                label = lambda end: labels.select(F.col("id").alias(end), F.col("label").alias(f"label_{end}"))
+                joined = connected_components(found.join(label("a"), "a").join(label("b"), "b").select("label_a", "label_b"))
+                joined = joined.select(F.col("node").alias("label"), "component")
+                labels = keep(labels.join(joined, "label", "left").select("id", F.coalesce("component", "label").alias("label")))
 
     groups = texts.select("digest", "text_id").join(labels.withColumnRenamed("id", "text_id"), "text_id", "left")
     groups = keep(groups.select("digest", "text_id", F.coalesce("label", "text_id").alias("group_id")))
