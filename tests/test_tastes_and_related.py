@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -108,3 +109,14 @@ def test_popular_hits_equal_brute_force(panel):
 def test_empty_votes_leave_measures_undefined(panel):
     assert tuple(tastes.prediction_quality(panel.limit(0)).first()) == (0, 0, None, None, None)
     assert tuple(tastes.backtest(panel.limit(0)).first()) == (0, 0, 0, 0)
+
+
+def test_only_the_best_pairs_of_each_task_travel_on(spark):
+    rows = [(u, f"p{p}", 1) for u in range(5) for p in range(6)]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = related_papers(spark.createDataFrame(rows, "user_id long, arxiv_id string, rating int"))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert re.search(r"WindowGroupLimit.*Final\n.*Sort.*\n.*Exchange.*\n.*WindowGroupLimit.*Partial", plan), plan
