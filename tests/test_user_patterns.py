@@ -41,6 +41,15 @@ def test_frequent_sets_equal_brute_force(spark):
     assert expected["a b c d e"][:2] == (5, 7) and expected["a b"][1] == 9
 
 
+def test_sets_of_very_long_sessions(spark):
+    papers = [f"q{i:04}" for i in range(3000)]
+    baskets = [papers] * 6 + [[p] for p in papers] + [["q0001", "q0007", "q2999"]]
+    rows = [(i, 1, " ".join(b)) for i, b in enumerate(baskets)]
+    got = papers_upvoted_together(spark.createDataFrame(rows, "user_id long, session_id long, positive_papers string"), 7).collect()
+    assert {(r.papers, r.baskets) for r in got} == {(s, 7) for s in ("q0001 q0007", "q0001 q2999", "q0007 q2999", "q0001 q0007 q2999")}
+    assert len(got) == 4
+
+
 def test_no_sets_in_few_or_no_baskets(spark):
     rows = spark.createDataFrame([(1, 1, "a b")], "user_id long, session_id long, positive_papers string")
     assert papers_upvoted_together(rows, 2).count() == papers_upvoted_together(rows.limit(0), 1).count() == 0
