@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA, LocalLDAModel
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +21,12 @@ HELD_OUT_EVERY = 5
 #: Words of fewer papers, or of a larger share of them, tell no topics apart.
 MIN_PAPERS, MAX_SHARE = 3, 0.3
 MAX_WORDS = 1 << 16
-#: Uses that every word is given in every field beforehand.
-PRIOR_USES = 0.1
+#: Uses that every word is given in every field and topic beforehand, and words that every topic is given in a paper.
+PRIOR_USES, PRIOR_WORDS = 0.1, 5.0
+#: Turns in which topics are learned, and passes over each paper in a turn.
+TURNS, PASSES = 40, 5
+#: Papers whose words are worked on at once, few enough for a processor's cache.
+CACHED_PAPERS = 1000
 
 
 def abstract_words(sentences: DataFrame) -> DataFrame:
@@ -40,30 +46,78 @@ def abstract_words(sentences: DataFrame) -> DataFrame:
 
 # Topics --------------------------------------------------------------------------------------
 
+def _word_counts(papers: DataFrame, counter: CountVectorizerModel, *keep: str) -> DataFrame:
+    """The columns in ``keep``, and ``indices, values``: which words of the counter a paper has, and how often each."""
+    return counter.transform(papers).select(*keep, F.unwrap_udt("features").alias("counts")).select(*keep, "counts.indices", "counts.values")
+
+
+def _mixtures(batch: pa.RecordBatch, chances: np.ndarray, passes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every paper's parts of the topics, the numbers of all papers' words, and how much of each word's uses the topics explain.
+
+    ``chances`` holds each word's chance in every topic. Each pass shares out the words by the topics' parts so far.
+    """
+    sizes, words = np.asarray(batch["indices"].value_lengths(), np.int64), np.asarray(batch["indices"].flatten())
+    filled = sizes > 0
+    parts, mixed = np.full((len(sizes), chances.shape[1]), 1 / chances.shape[1]), sizes[filled]
+    if not len(mixed):
+        return parts, words, np.zeros((0, chances.shape[1]))
+    uses, likely = np.asarray(batch["values"].flatten(), np.float32), chances.astype(np.float32)[words]
+    found, starts = parts[filled].astype(np.float32), np.cumsum(mixed) - mixed
+    for _ in range(passes):
+        explained = np.repeat(found, mixed, axis=0) * likely
+        explained *= (uses / (explained @ np.ones(explained.shape[1], np.float32)))[:, None]
+        found = np.add.reduceat(explained, starts) + np.float32(PRIOR_WORDS)
+        found /= found.sum(axis=1, keepdims=True)
+    parts[filled] = found
+    return parts, words, explained
+
+
 def learn_topics(papers: DataFrame, path: str, topics: int = TOPICS, leading_words: int = 20) -> None:
     """Learn topics from the papers that aren't held out, of which there must be one.
 
-    Stores the words that count at ``path/counter``, the topics at ``path/topics`` and each topic's leading
-    words as ``topic, rank, word, weight`` at ``path/words``. Where no word is neither too rare nor too
-    common, all words count.
+    Stores the words that count at ``path/counter``, their chances in every topic as ``word, chances`` at
+    ``path/topics`` and each topic's leading words as ``topic, rank, word, weight`` at ``path/words``. Where no
+    word is neither too rare nor too common, all words count.
+
+    Topics are learned by expectation maximisation. Every turn reads all papers, and each task sums up what its
+    papers say about the words, so only one row per word and task is shuffled.
     """
-    learned = papers.where("NOT held_out")
+    spark, learned = papers.sparkSession, papers.where("NOT held_out")
     telling = F.count(F.lit(1)).between(MIN_PAPERS, int(MAX_SHARE * learned.count()))
     spread_of = learned.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").agg(telling.alias("telling"))
     bounds = {} if spread_of.where("telling").isEmpty() else {"minDF": MIN_PAPERS, "maxDF": MAX_SHARE}
     counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=MAX_WORDS, **bounds).fit(learned)
-    lda = LDA(k=topics, optimizer="em", maxIter=40, seed=1)
-    model = lda.fit(counter.transform(learned)).toLocal()
     counter.write().save(f"{path}/counter")
-    model.write().save(f"{path}/topics")
-
-    leading = model.describeTopics(leading_words).select(
-        (F.col("topic") + 1).alias("topic"), F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("at", "term")
-    )
-    words = papers.sparkSession.createDataFrame(list(enumerate(counter.vocabulary)), "termIndices int, word string")
-    leading.select("topic", (F.col("at") + 1).alias("rank"), "term.*").join(words, "termIndices").select(
-        "topic", "rank", "word", F.col("termWeights").alias("weight")
-    ).write.parquet(f"{path}/words")
+    counts, vocabulary = stored(_word_counts(learned, counter), "abstracts"), counter.vocabulary
+    chances = np.random.default_rng(1).uniform(0.5, 1.5, (len(vocabulary), topics))
+    chances /= chances.sum(axis=0)
+
+    def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(chances.shape)
+        for batch in batches:
+            for start in range(0, batch.num_rows, CACHED_PAPERS):
+                _, words, explained = _mixtures(batch.slice(start, CACHED_PAPERS), chances, PASSES)
+                for topic in range(topics):
+                    total[:, topic] += np.bincount(words, explained[:, topic], len(total))
+        used = np.flatnonzero(total.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, total[used].T)], ["word", *names])
+
+    names = [f"in_{topic}" for topic in range(topics)]
+    for _ in range(TURNS):
+        sums = counts.mapInArrow(explain, ", ".join(["word long", *(f"{n} double" for n in names)]))
+        # One row per word, of which there are at most MAX_WORDS.
+        sums = sums.groupBy("word").agg(*[F.sum(n).alias(n) for n in names]).toArrow()
+        chances = np.full(chances.shape, PRIOR_USES)
+        chances[sums["word"].to_numpy()] += np.stack([sums[n].to_numpy() for n in names], axis=1)
+        chances /= chances.sum(axis=0)
+
+    spark.createDataFrame(list(zip(vocabulary, chances.tolist())), "word string, chances array<double>").write.parquet(f"{path}/topics")
+    leading = [
+        (topic + 1, rank, vocabulary[word], float(chances[word, topic]))
+        for topic in range(topics)
+        for rank, word in enumerate(np.argsort(-chances[:, topic], kind="stable")[:leading_words].tolist(), 1)
+    ]
+    spark.createDataFrame(leading, "topic int, rank int, word string, weight double").write.parquet(f"{path}/words")
 
 
 def main_topics(papers: DataFrame, path: str) -> DataFrame:
@@ -71,15 +125,17 @@ def main_topics(papers: DataFrame, path: str) -> DataFrame:
 
     To a paper that has none of the words that count, all topics are equally strong.
     """
-    counted = CountVectorizerModel.load(f"{path}/counter").transform(papers)
-    shares = LocalLDAModel.load(f"{path}/topics").transform(counted).select(
-        "arxiv_id", "held_out", vector_to_array("topicDistribution").alias("shares")
-    )
-    best = F.array_max("shares")
-    return shares.select(
-        "arxiv_id", "held_out", F.array_position("shares", best).cast("int").alias("topic"),
-        F.greatest(best, 1 / F.size("shares")).alias("share"),
-    )
+    counter = CountVectorizerModel.load(f"{path}/counter")
+    learned = {row.word: row.chances for row in papers.sparkSession.read.parquet(f"{path}/topics").collect()}
+    chances = np.array([learned[word] for word in counter.vocabulary])
+
+    def strongest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts, _, _ = _mixtures(batch, chances, 4 * PASSES)
+            best = [pa.array(parts.argmax(axis=1) + 1, pa.int32()), pa.array(np.clip(parts.max(axis=1), 1 / parts.shape[1], 1))]
+            yield pa.RecordBatch.from_arrays([batch["arxiv_id"], batch["held_out"], *best], ["arxiv_id", "held_out", "topic", "share"])
+
+    return _word_counts(papers, counter, "arxiv_id", "held_out").mapInArrow(strongest, "arxiv_id string, held_out boolean, topic int, share double")
 
 
 # Fields --------------------------------------------------------------------------------------

@@ -46,6 +46,16 @@ def test_planted_topics_are_found_in_held_out_papers(papers, topics):
         assert {r.word for r in words if r.topic == topic} <= set(VOCABULARY[t])
 
 
+def test_topics_do_not_depend_on_how_papers_are_dealt(spark, papers, tmp_path, monkeypatch):
+    # The same papers forty times over give the same topics, whatever tasks they are in.
+    monkeypatch.setattr(abstracts, "TURNS", 10)
+    copies = papers.crossJoin(spark.range(40)).withColumn("arxiv_id", F.concat_ws("/", "arxiv_id", "id")).drop("id").repartition(7)
+    abstracts.learn_topics(copies, str(tmp_path), topics=3)
+    tops = {r.arxiv_id: r.topic for r in abstracts.main_topics(papers, str(tmp_path)).collect()}
+    groups = {(int(i[1:]) % 3, topic) for i, topic in tops.items() if i[0] == "p"}
+    assert len(groups) == len({topic for _, topic in groups}) == 3
+
+
 def test_fields_equal_brute_force_without_a_papers_own_entry(spark, papers):
     # p000 has a wrong entry, p001 none.
     fields = {f"p{i:03d}": f"field {i % 3}" for i in range(2, 150)} | {"p000": "field 2"}
