@@ -140,6 +140,24 @@ def main_topics(papers: DataFrame, path: str) -> DataFrame:
 
 # Fields --------------------------------------------------------------------------------------
 
+def word_uses(papers: DataFrame) -> DataFrame:
+    """``length, word, uses`` in place of ``words``: one row for each different word of a paper.
+
+    Words are counted inside their row, so a task holds those of one paper at a time.
+    """
+    keep = [c for c in papers.columns if c != "words"]
+    new = lambda at: (at == 0) | (F.get("words", at) != F.get("words", at - 1))
+    uses = lambda at, n: F.coalesce(F.get("firsts", n + 1), F.size("words")) - at
+    return (
+        papers.where(F.size("words") > 0).withColumn("words", F.sort_array("words"))
+        .withColumn("firsts", F.filter(F.sequence(F.lit(0), F.size("words") - 1), new))
+        .select(
+            *keep, F.size("words").alias("length"),
+            F.inline(F.transform("firsts", lambda at, n: F.struct(F.get("words", at).alias("word"), uses(at, n).cast("long").alias("uses")))),
+        )
+    )
+
+
 def predict_fields(papers: DataFrame, known: DataFrame) -> DataFrame:
     """``arxiv_id, known_field, predicted_field`` of every paper; ``known`` has ``arxiv_id, field``, one row per ID.
 
@@ -148,11 +166,7 @@ def predict_fields(papers: DataFrame, known: DataFrame) -> DataFrame:
     known field there is no prediction.
     """
     labelled = papers.select("arxiv_id", "words").join(known.select("arxiv_id", "field"), "arxiv_id", "left")
-    uses = stored(
-        labelled.select("arxiv_id", "field", F.size("words").alias("length"), F.explode("words").alias("word"))
-        .groupBy("arxiv_id", "field", "length", "word").agg(F.count(F.lit(1)).alias("uses")),
-        "fields",
-    )
+    uses = stored(word_uses(labelled), "fields")
     # There are as many fields as the archives have, about ten.
     sizes = labelled.where("field IS NOT NULL").groupBy("field").agg(F.count(F.lit(1)), F.sum(F.size("words"))).orderBy("field").collect()
     if not sizes:

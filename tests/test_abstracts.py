@@ -56,6 +56,14 @@ def test_topics_do_not_depend_on_how_papers_are_dealt(spark, papers, tmp_path, m
     assert len(groups) == len({topic for _, topic in groups}) == 3
 
 
+def test_words_are_counted_inside_their_paper(spark, capsys):
+    rows = spark.createDataFrame([("p", ["b", "a", "b"]), ("q", ["b"]), ("r", [])], "arxiv_id string, words array<string>")
+    uses = abstracts.word_uses(rows)
+    assert sorted(map(tuple, uses.collect())) == [("p", 3, "a", 1), ("p", 3, "b", 2), ("q", 1, "b", 1)]
+    uses.explain()
+    assert "Aggregate" not in capsys.readouterr().out
+
+
 def test_fields_equal_brute_force_without_a_papers_own_entry(spark, papers):
     # p000 has a wrong entry, p001 none.
     fields = {f"p{i:03d}": f"field {i % 3}" for i in range(2, 150)} | {"p000": "field 2"}
