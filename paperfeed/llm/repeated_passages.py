@@ -34,6 +34,8 @@ GRAM = 16
 CHUNK_BYTES = 4_000_000
 #: Longest run of neighbouring windows that travel together, which bounds the text sent for one key.
 MAX_RUN = 64
+#: Text that is worked on at once, little enough for a processor's cache.
+CACHED_BYTES = 1 << 15
 NO_ID = 2**63 - 1
 
 
@@ -64,22 +66,32 @@ class Chunk:
 
     def runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Key, document, first window and number of windows of runs of neighbouring windows with one key."""
-        at = spans(self.starts, np.maximum(self.sizes - WINDOW + 1, 0))
-        if not len(at):
-            return np.zeros(0, np.uint64), at, at, at
-        keys = window_keys(self.data)[at]
-        breaks = np.ones(len(at), bool)
-        breaks[1:] = (keys[1:] != keys[:-1]) | (at[1:] != at[:-1] + 1)
-        first = np.flatnonzero(breaks)
-        offset = np.arange(len(at)) - np.repeat(first, np.diff(np.append(first, len(at))))
-        first = np.flatnonzero(offset % MAX_RUN == 0)
-        docs = np.searchsorted(self.starts, at[first], "right") - 1
-        return keys[first], docs, at[first], np.diff(np.append(first, len(at)))
+        ends = self.starts + np.maximum(self.sizes - WINDOW + 1, 0)
+        found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        for begin in range(0, len(self.data) - WINDOW + 1, CACHED_BYTES):
+            data = self.data[begin : begin + CACHED_BYTES + WINDOW - 1]
+            held = slice(np.searchsorted(ends, begin, "right"), np.searchsorted(self.starts, begin + CACHED_BYTES))
+            first = np.maximum(self.starts[held], begin) - begin
+            at = spans(first, np.maximum(np.minimum(ends[held] - begin, len(data) - WINDOW + 1) - first, 0))
+            if not len(at):
+                continue
+            keys = window_keys(data)[at]
+            breaks = np.ones(len(at), bool)
+            breaks[1:] = (keys[1:] != keys[:-1]) | (at[1:] != at[:-1] + 1)
+            first = np.flatnonzero(breaks)
+            sizes = np.diff(np.append(first, len(at)))
+            parts = -(-sizes // MAX_RUN)
+            first = np.repeat(first, parts) + MAX_RUN * spans(np.zeros(len(parts), np.int64), parts)
+            found.append((keys[first], at[first] + begin, np.diff(np.append(first, len(at)))))
+        keys, at, counts = map(np.concatenate, zip(*found))
+        return keys, np.searchsorted(self.starts, at, "right") - 1, at, counts
 
 
 def distinct_keys(keys: np.ndarray, ids: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct keys in order of bucket, their buckets, whether several ids hold them, and where each key went."""
-    order = np.lexsort((keys, keys % np.uint64(buckets)))
+    # The smallest of many hashes is rarely large, so keys are spread evenly again before they are cut into ranges.
+    keys = keys * np.uint64(0x9E3779B97F4A7C15)
+    order = np.argsort(keys)
     ordered = keys[order]
     first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(keys) else np.zeros(0, np.int64)
     place = np.empty(len(keys), np.int64)
@@ -88,7 +100,7 @@ def distinct_keys(keys: np.ndarray, ids: np.ndarray, buckets: int) -> tuple[np.n
         return ordered, first, first.astype(bool), place
     several = np.minimum.reduceat(ids[order], first) < np.maximum.reduceat(ids[order], first)
     distinct = ordered[first]
-    return distinct, (distinct % np.uint64(buckets)).astype(np.int64), several, place
+    return distinct, ((distinct >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64), several, place
 
 
 def by_bucket(buckets: np.ndarray) -> list[tuple[int, slice]]:
@@ -179,6 +191,24 @@ def first_holders(keys: np.ndarray, ids: np.ndarray, starts: np.ndarray, counts:
     return holders[spans(model_first[kind], counts)]
 
 
+def first_holders_by_key(keys: np.ndarray, ids: np.ndarray, counts: np.ndarray, data: np.ndarray, base: int) -> np.ndarray:
+    """``first_holders`` of runs whose texts follow one another in ``data``, for a few keys at a time."""
+    sizes = counts + WINDOW - 1
+    starts, windows = np.cumsum(sizes) - sizes, np.cumsum(counts) - counts
+    order = np.argsort(keys, kind="stable")
+    # A part ends with the key that fills it.
+    ends = np.flatnonzero(np.append(keys[order][1:] != keys[order][:-1], True)) + 1
+    filled = np.cumsum(sizes[order])[ends - 1] // (8 * CACHED_BYTES)
+    ends = ends[np.append(filled[1:] != filled[:-1], True)]
+    holders = np.empty(counts.sum(), np.int64)
+    for begin, end in zip([0, *ends[:-1]], ends):
+        run = order[begin:end]
+        size = sizes[run]
+        found = first_holders(keys[run], ids[run], np.cumsum(size) - size, counts[run], data[spans(starts[run], size)], base)
+        holders[spans(windows[run], counts[run])] = found
+    return holders
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col, n_bytes, removed, kept``: each text without what a smaller id holds already.
 
@@ -207,7 +237,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         chunk = Chunk(rows)
         keys, docs_, _, _ = chunk.runs()
         distinct, buckets, several, _ = distinct_keys(keys, chunk.ids[docs_], parts)
-        short, number = (distinct >> np.uint64(32)).astype(np.uint32), rows.column("chunk")[0].as_py()
+        short, number = distinct.astype(np.uint32), rows.column("chunk")[0].as_py()
         return table(asked_type, [(b, number, short[s].tobytes(), np.packbits(several[s]).tobytes()) for b, s in by_bucket(buckets)])
 
     def answer(rows: pa.Table) -> pa.Table:
@@ -272,11 +302,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             return table(ranges_type, known)
         keys, ids, docs_, at, counts, data = (joined(rows.column(c), t) for c, t in run_columns.items())
         counts = counts.astype(np.int64)
-        sizes = counts + WINDOW - 1
         base = 0x2545F4914F6CDD1D
         while True:
             try:
-                holders = first_holders(keys, ids, np.cumsum(sizes) - sizes, counts, data, base)
+                holders = first_holders_by_key(keys, ids, counts, data, base)
                 break
             except HashFailure:
                 base = (base * 6364136223846793005 + 2) % 2**64 | 1
