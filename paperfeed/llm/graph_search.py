@@ -5,9 +5,10 @@ graph's quality, and with it the recall, doesn't depend on the size of the table
 with random links. Each turn joins the links with the graph to find the neighbours of neighbours,
 in both directions, and keeps the nearest of them; turns end once links hardly get nearer. Between
 tasks, candidates travel as positions in their shard, while the shard's vectors are sent once for
-each block of nodes. Each query then walks every shard's graph towards itself, and the short result
-lists are merged in a tree. Tight clusters are islands in such a graph, so a walk may start anywhere:
-every node is an entry or linked to one.
+each block of nodes. Every vector is a row of its own until a task puts those of a shard together, so
+stored tables can be read in any pieces. Each query then walks every shard's graph towards itself, and
+the short result lists are merged in a tree. Tight clusters are islands in such a graph, so a walk may
+start anywhere: every node is an entry or linked to one.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paperfeed.llm.exact_search import matrix, merge_top, usable
@@ -24,6 +25,7 @@ from paperfeed.sources.stores import stored
 
 SHARD_ROWS = 8192
 BLOCK_ROWS = 1024
+QUERY_ROWS = 4096  # queries that a task searches for in one shard
 LINKS = 24  # nearest neighbours that a node keeps
 BEAM = 96  # nearest nodes that a search keeps and goes on from
 STEP = 8  # nodes that a search goes on from at once
@@ -53,11 +55,15 @@ def distinct_vectors(items: DataFrame, keep: int) -> DataFrame:
     )
 
 
+def _vectors(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    return matrix(rows.select(["id", "vector"]).to_struct_array().combine_chunks(), width)
+
+
 def _nearest_found(width: int):
     """Keep the nearest of the positions found for each node of a block."""
 
     def nearest(found: pa.Table, shard: pa.Table) -> pa.Table:
-        units = _units(matrix(shard["rows"].combine_chunks().values, width)[1])
+        units = _units(_vectors(shard, width)[1])[np.argsort(shard["node"])]
         nodes, near, sums = found["node"].to_numpy(), [], []
         lists = found["found"].combine_chunks()
         values, ends = lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy())
@@ -75,22 +81,22 @@ def _nearest_found(width: int):
     return nearest
 
 
-def neighbour_graph(shards: DataFrame, width: int) -> DataFrame:
-    """``shard, node, near``: positions of each node's nearest others, for shards of ``shard, rows``."""
-    size = F.size("rows")
-    blocks = stored(
-        shards.select("shard", F.explode(F.sequence(F.lit(0), F.floor((size - 1) / BLOCK_ROWS).cast("int"))).alias("block"), "rows"),
-        "graph-blocks",
-    )
+def _copies(name: str, count: Column) -> Column:
+    """One row for each number below ``count``."""
+    return F.explode(F.sequence(F.lit(0), (count - 1).cast("int"))).alias(name)
+
+
+def neighbour_graph(nodes: DataFrame, width: int) -> DataFrame:
+    """``shard, node, near``: positions of each node's nearest others, for stored ``shard, size, node, id, vector``.
+
+    ``node`` is the position in a shard of ``size`` nodes, from 0.
+    """
+    blocks = nodes.select("shard", "node", "id", "vector", _copies("block", F.ceil(F.col("size") / BLOCK_ROWS)))
     every = F.sequence(F.lit(0), F.col("size") - 1)
     drawn = F.transform(
         F.sequence(F.lit(1), F.lit(LINKS)), lambda i: F.pmod(F.xxhash64("shard", "node", i), F.col("size")).cast("int")
     )
-    graph = (
-        shards.select("shard", size.alias("size"))
-        .select("shard", "size", F.explode(every).alias("node"))
-        .select("shard", "node", F.when(F.col("size") <= LINKS + 1, every).otherwise(F.array_distinct(drawn)).alias("near"))
-    )
+    graph = nodes.select("shard", "node", F.when(F.col("size") <= LINKS + 1, every).otherwise(F.array_distinct(drawn)).alias("near"))
     graph, before = stored(graph, "graph"), None
     while True:
         links = graph.select("shard", "node", F.explode("near").alias("other"))
@@ -146,21 +152,25 @@ def _walk(query: np.ndarray, units: np.ndarray, links: np.ndarray, starts: np.nd
 
 def _search_tile(width: int, keep: int):
     """Search one shard's graph for one block of queries."""
-
-    def search(tile: pa.Table) -> pa.Table:
-        rows = tile["rows"].combine_chunks().values
-        vectors, lengths = _scaled(matrix(rows, width)[1])
-        asked, asked_vectors = matrix(tile["queries"].combine_chunks().values, width)
+    hit = pa.struct([("order", pa.float64()), ("id", pa.int64()), ("score", pa.float64())])
+    found = pa.schema([("query_id", pa.int64()), ("part", pa.int64()), ("top", pa.list_(hit))])
+
+    def search(rows: pa.Table, queries: pa.Table) -> pa.Table:
+        if not rows.num_rows or not queries.num_rows:
+            return found.empty_table()
+        rows = rows.take(np.argsort(rows["node"]))
+        vectors, lengths = _scaled(_vectors(rows, width)[1])
+        asked, asked_vectors = _vectors(queries, width)
         asked_vectors, asked_lengths = _scaled(asked_vectors)
         units = (vectors / lengths[:, None]).astype(np.float32)
-        ids = rows.field("ids").to_pylist()
+        ids = rows["ids"].to_pylist()
         # The links in both directions, laid out by the node they start from.
-        near = tile["links"].combine_chunks().values.field("near")
+        near = rows["near"].combine_chunks()
         a, b = np.repeat(np.arange(len(near)), near.value_lengths().to_numpy()), near.flatten().to_numpy()
         a, b = np.concatenate([a, b]), np.concatenate([b, a])
         order = np.argsort(a, kind="stable")
         links, starts = b[order], np.searchsorted(a[order], np.arange(len(near) + 1))
-        entries, own = _entries(links, starts), {i: p for p, i in enumerate(rows.field("id").to_pylist())}
+        entries, own = _entries(links, starts), {i: p for p, i in enumerate(rows["id"].to_pylist())}
         tops = []
         for query, vector, length in zip(asked, asked_vectors, asked_lengths):
             first = np.union1d(entries, [own[query]]) if query in own else entries
@@ -168,9 +178,8 @@ def _search_tile(width: int, keep: int):
             scores = vectors[pool] @ vector / (lengths[pool] * length)
             hits = sorted((-s, i) for s, p in zip(scores.tolist(), pool) for i in ids[p])[:keep]
             tops.append([{"order": s, "id": i, "score": -s} for s, i in hits])
-        part = pa.array(np.full(len(asked), tile["shard"][0].as_py()), pa.int64())
-        hit = pa.struct([("order", pa.float64()), ("id", pa.int64()), ("score", pa.float64())])
-        return pa.table([pa.array(asked, pa.int64()), part, pa.array(tops, pa.list_(hit))], ["query_id", "part", "top"])
+        part = pa.array(np.full(len(asked), rows["shard"][0].as_py()), pa.int64())
+        return pa.table([pa.array(asked, pa.int64()), part, pa.array(tops, pa.list_(hit))], schema=found)
 
     return search
 
@@ -196,26 +205,22 @@ def nearest_vectors(
     nodes = stored(distinct_vectors(items, k + 1), "vectors")
     count, width = nodes.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
     parts = max(1, math.ceil(count / SHARD_ROWS))
-    shards = stored(
-        nodes.groupBy(F.pmod(F.xxhash64("vector"), F.lit(parts)).alias("shard")).agg(
-            F.array_sort(F.collect_list(F.struct("id", "vector", "ids"))).alias("rows")
-        ),
-        "vectors",
+    shard = Window.partitionBy("shard")
+    placed = nodes.withColumn("shard", F.pmod(F.xxhash64("vector"), F.lit(parts))).select(
+        "*", F.count(F.lit(1)).over(shard).cast("int").alias("size"), (F.row_number().over(shard.orderBy("id")) - 1).alias("node")
     )
-    graph = neighbour_graph(shards, width)
-    links = graph.groupBy("shard").agg(F.array_sort(F.collect_list(F.struct("node", "near"))).alias("links"))
+    placed = stored(placed, "vectors")
+    graph = neighbour_graph(placed, width)
 
     asked = stored(items.where("query").join(nodes.select("vector", F.col("id").alias("node_id")), "vector").select("id", "node_id"), "queries")
     queries = nodes.join(asked.select(F.col("node_id").alias("id")).distinct(), "id", "left_semi")
-    blocks = max(1, math.ceil(queries.count() / BLOCK_ROWS))
-    tiles = (
-        queries.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"))
-        .agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
-        .select("block", "queries", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("shard"))
-        .join(shards.join(links, "shard"), "shard")
-    )
+    blocks = max(1, math.ceil(queries.count() / QUERY_ROWS))
+    queries = queries.select("id", "vector", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"), _copies("shard", F.lit(parts)))
+    queries = queries.withColumn("shard", F.col("shard").cast("long"))
+    searched = placed.join(graph, ["shard", "node"]).select("shard", "node", "id", "vector", "ids", "near", _copies("block", F.lit(blocks)))
     hits = "query_id long, part long, top array<struct<order: double, id: long, score: double>>"
-    tops = merge_top(tiles.groupBy("shard", "block").applyInArrow(_search_tile(width, k + 1), hits), k + 1, parts)
+    found = searched.groupBy("shard", "block").cogroup(queries.groupBy("shard", "block")).applyInArrow(_search_tile(width, k + 1), hits)
+    tops = merge_top(found, k + 1, parts)
     return (
         asked.join(tops.withColumnRenamed("query_id", "node_id"), "node_id")
         .select(F.col("id").alias("query_id"), F.slice(F.filter("top", lambda h: h["id"] != F.col("id")), 1, k).alias("top"))

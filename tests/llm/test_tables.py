@@ -175,3 +175,18 @@ def test_nearest_vectors_are_found_in_tight_clusters(spark):
     units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
     best = {(q, int(i)) for q in range(0, 3600, 50) for i in [i for i in np.argsort(-units @ units[q])[:6] if i != q][:5]}
     assert len(got & best) >= 0.9 * len(best)
+
+
+def test_nearest_vectors_are_stored_one_by_one_and_found_in_many_shards(spark, monkeypatch):
+    for name, rows in {"SHARD_ROWS": 100, "BLOCK_ROWS": 30, "QUERY_ROWS": 3}.items():
+        monkeypatch.setattr(graph_search, name, rows)
+    written, stored = [], graph_search.stored
+    monkeypatch.setattr(graph_search, "stored", lambda df, job: written.append(stored(df, job)) or written[-1])
+    vectors = np.random.default_rng(7).normal(size=(400, 6))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {(r.query_id, r["rank"], r.vec_id) for r in graph_search.nearest_vectors(table, F.col("vec_id") % 50 == 0).collect()}
+    units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    near = {q: [int(i) for i in np.argsort(-units @ units[q]) if i != q][:5] for q in range(0, 400, 50)}
+    assert got == {(q, rank, i) for q, found in near.items() for rank, i in enumerate(found, 1)}
+    longest = [t.agg(F.max(F.length(F.to_json(F.struct("*"))))).first()[0] for t in written]
+    assert len(written) > 3 and max(longest) < 1000
