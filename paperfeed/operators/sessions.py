user_vote_lists: number sessions from summed-up buckets instead of sorted votes

Symptom: user_vote_lists shuffled every vote twice, once to number the sessions and once to build the lists: 360 MB for 3.7 million votes.
Evidence: The first shuffle (73 MB) only served a sort that looked for session starts inside hour buckets, where a gap of an hour or more can't occur.
Fix: Buckets are never wider than the gap, so their first and last times are enough to number sessions; these are summed up before the shuffle. Null lists no longer travel.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1215 -> 1077 s, shuffle 3.62 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 520 -> 319 MB; at 6 GB of input CPU 5565 -> 4348 s, shuffle 22.27 -> 17.37 GB, spill 0.00 -> 0.00 GB, read 5.96 -> 5.96 GB, longest task 36 -> 26 s, peak JVM execution memory of a task 537 -> 336 MB; with hot keys, at 1 GB of input CPU 1207 -> 910 s, shuffle 3.46 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 503 -> 319 MB.

@@ -9,10 +9,12 @@ undated votes, which sit at the sentinel, are then relabelled 0, so such a user
 Skew. A plain window partitioned by user puts every vote of a user into one task, and one
 account may cast a large share of all votes. Instead each user's votes are cut into buckets
 that are contiguous in ``(time, seq)`` order: clock-hour buckets for dated votes and
-fixed-size ``seq`` chunks for undated votes (all of which share the sentinel instant). Gaps,
-starts and row numbers are computed inside a bucket; a small per-user window over one summary
-row per bucket then supplies the previous bucket's last time and the running counts, which are
-joined back. No task ever holds more than one bucket of one user.
+fixed-size ``seq`` chunks for undated votes (all of which share the sentinel instant). A bucket
+is never wider than the gap, so a session can only start with the first vote of a bucket, and the
+earliest and latest time of each bucket tell where. A small per-user window over these summary
+rows numbers the sessions, and the numbers are joined back to the votes. Gaps and row numbers,
+where a job needs them, are computed inside a bucket. No task ever holds more than one bucket of
+one user.
 """
 
 from __future__ import annotations
@@ -52,48 +54,36 @@ def _number_sessions(
     """Add ``gap_seconds``, ``row_no`` and one session-number column per threshold.
 
     ``limits_us`` maps an output column name to a threshold in microseconds. All thresholds
-    share one sort and one window pass; each adds a running start count.
+    share one summary of the buckets, which is summed up before its shuffle.
     """
     bucket = ["user_id", "_hb", "_cb"]
+    width = max(1, min(bucket_seconds * MICROS_PER_SECOND, *limits_us.values()))
     rows = (
         filled.where(F.col("user_id").isNotNull())
         .withColumn("_us", epoch_micros(F.col("time")))
-        .withColumn("_hb", _floor_div(F.col("_us"), bucket_seconds * MICROS_PER_SECOND))
+        .withColumn("_hb", _floor_div(F.col("_us"), width))
         .withColumn("_cb", F.when(F.col("undated"), _floor_div(F.col("seq"), undated_chunk)).otherwise(F.lit(-1)))
     )
 
-    w_in = Window.partitionBy(*bucket).orderBy("time", "seq")
-    running = w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("_step_in", F.col("_us") - F.lag("_us").over(w_in)).withColumn(
-        "_rn_in", F.row_number().over(w_in)
-    )
-    for name, limit in limits_us.items():
-        starts = F.coalesce((F.col("_step_in") > F.lit(limit)).cast("long"), F.lit(0))
-        rows = rows.withColumn(f"_si_{name}", F.sum(starts).over(running))
-
     summary = rows.groupBy(*bucket).agg(
-        F.min("_us").alias("_first_t"),
-        F.max("_us").alias("_last_t"),
-        F.count(F.lit(1)).alias("_n"),
-        *[F.max(f"_si_{name}").alias(f"_st_{name}") for name in limits_us],
+        F.min("_us").alias("_first_t"), F.max("_us").alias("_last_t"), F.count(F.lit(1)).alias("_n")
     )
     w_user = Window.partitionBy("user_id").orderBy("_hb", "_cb")
     before = w_user.rowsBetween(Window.unboundedPreceding, -1)
+    running = w_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     summary = summary.withColumn(
         "_first_step", F.col("_first_t") - F.lag("_last_t").over(w_user)
     ).withColumn("_rows_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     for name, limit in limits_us.items():
-        first_start = (F.col("_first_step").isNull() | (F.col("_first_step") > F.lit(limit))).cast("long")
-        summary = summary.withColumn(f"_fs_{name}", first_start).withColumn(
-            f"_sb_{name}", F.coalesce(F.sum(F.col(f"_st_{name}") + F.col(f"_fs_{name}")).over(before), F.lit(0))
-        )
-    summary = summary.select(
-        *bucket, "_first_step", "_rows_before",
-        *[c for name in limits_us for c in (f"_fs_{name}", f"_sb_{name}")],
-    )
+        starts = (F.col("_first_step").isNull() | (F.col("_first_step") > F.lit(limit))).cast("long")
+        summary = summary.withColumn(f"_run_{name}", F.sum(starts).over(running))
+    summary = summary.select(*bucket, "_first_step", "_rows_before", *[f"_run_{name}" for name in limits_us])
 
-    first = F.col("_rn_in") == 1
-    step = F.when(first, F.col("_first_step")).otherwise(F.col("_step_in"))
+    w_in = Window.partitionBy(*bucket).orderBy("time", "seq")
+    rows = rows.withColumn("_step_in", F.col("_us") - F.lag("_us").over(w_in)).withColumn(
+        "_rn_in", F.row_number().over(w_in)
+    )
+    step = F.when(F.col("_rn_in") == 1, F.col("_first_step")).otherwise(F.col("_step_in"))
     # Every bucket has a summary row, so a left join equals an inner one; it keeps the
     # planner from inferring not-null filters on the bucket keys and pushing them (with
     # the time parsing they depend on) below the shuffle.
@@ -102,12 +92,9 @@ def _number_sessions(
         .withColumn("gap_seconds", step / F.lit(float(MICROS_PER_SECOND)))
         .withColumn("row_no", F.col("_rows_before") + F.col("_rn_in"))
     )
-    helpers = ["_us", "_step_in", "_rn_in", "_first_step", "_rows_before"]
     for name in limits_us:
-        run = F.col(f"_sb_{name}") + F.col(f"_fs_{name}") + F.col(f"_si_{name}")
-        out = out.withColumn(name, F.when(F.col("undated"), F.lit(0).cast("long")).otherwise(run))
-        helpers += [f"_si_{name}", f"_fs_{name}", f"_sb_{name}"]
-    return out.drop(*helpers)
+        out = out.withColumn(name, F.when(F.col("undated"), F.lit(0).cast("long")).otherwise(F.col(f"_run_{name}")))
+    return out.drop("_us", "_step_in", "_rn_in", "_first_step", "_rows_before", *[f"_run_{name}" for name in limits_us])
 
 
 def sessionize(
@@ -154,9 +141,9 @@ def _sorted_tokens() -> Column:
 
 def _join_parts(field: str) -> Column:
     """Join the partial lists of a session in bucket order; null when none holds an item."""
-    parts = F.transform(F.array_sort(F.collect_list(F.struct("_hb", "_cb", F.col(field).alias("s")))), lambda p: p["s"])
-    filled = F.filter(parts, lambda s: s.isNotNull())
-    return F.when(F.size(filled) > 0, F.array_join(filled, " "))
+    part = F.when(F.col(field).isNotNull(), F.struct("_hb", "_cb", F.col(field).alias("s")))
+    parts = F.transform(F.array_sort(F.collect_list(part)), lambda p: p["s"])
+    return F.when(F.size(parts) > 0, F.array_join(parts, " "))
 
 
 def session_summaries(sessionized: DataFrame, with_tokens: bool = True) -> DataFrame:

@@ -142,6 +142,25 @@ def test_session_count_by_gap_matches_separate_runs(filled):
         assert got[t] == expected
 
 
+def test_sessions_are_numbered_without_sorting_votes(filled):
+    """Each bucket's votes are summed up before they move, and only those sums are put in order."""
+    plan = users.user_vote_lists(sessions.session_votes(filled))._jdf.queryExecution().executedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows and not any("seq#" in line for line in windows)
+
+
+def test_vote_lists_of_odd_votes(spark):
+    votes = [
+        (0, "a", 1, 1, "2024-01-01 10:00:00"), (0, "a", 1, 1, "2024-01-01 10:00:00"), (1, None, 1, 1, "2024-01-01 10:05:00"),
+        (2, "b", 1, -1, "2024-01-01 12:00:00"), (3, "", 2, 1, "2024-01-01 10:00:00"), (4, "c d", 3, 1, None), (5, "e", 3, 0, None),
+        (6, None, 4, 1, "2024-01-01 10:00:00"), (7, "f", None, 1, "2024-01-01 10:00:00"),
+    ]
+    lists = lambda df: users.user_vote_lists(sessions.session_votes(cleaning.clean_and_fill(df)))
+    log = spark.createDataFrame(votes, RATINGS_SCHEMA)
+    assert rows(lists(log), "user_id", "positive_papers", "negative_papers") == [(1, ["a", "a"], ["b"]), (2, [], []), (3, ["c", "d"], [])]
+    assert lists(log.limit(0)).isEmpty()
+
+
 def test_stored_histories_take_little_room(spark, scratch_dir):
     path = build_sessions(frequent_voter(spark, 1500), scratch_dir).sessions
     rows = spark.read.parquet(path).select("session_id", F.length("history").alias("length")).collect()
