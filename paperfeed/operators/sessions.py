session_count_by_gap: count sessions from summed-up buckets, not from votes

Symptom: session_count_by_gap shuffled 274 MB for 3.7 million votes and five thresholds, although it returns five rows.
Evidence: Votes were shuffled to be joined with their session numbers (74 MB), then copied once per threshold and shuffled again by session (89 MB).
Fix: With buckets no wider than the smallest threshold, every session is a run of whole buckets. The numbered buckets already lie by user and in order, so their first and last ones are counted in place.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1202 -> 493 s, shuffle 2.85 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.51 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 654 -> 201 MB; at 6 GB of input CPU 5900 -> 2454 s, shuffle 17.47 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 3.09 GB, longest task 33 -> 29 s, peak JVM execution memory of a task 587 -> 369 MB; with hot keys, at 1 GB of input CPU 1323 -> 646 s, shuffle 2.80 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.51 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 654 -> 201 MB.

@@ -30,6 +30,9 @@ from paperfeed.settings import SESSION_BUCKET_SECONDS, UNDATED_CHUNK_ROWS
 
 ONE_HOUR_MICROS = 3600 * MICROS_PER_SECOND
 
+# Keys of the buckets that a user's votes are cut into.
+BUCKET = ["user_id", "_hb", "_cb"]
+
 # Sessions of one user whose histories are written by one task.
 HISTORY_BLOCK_SESSIONS = 256
 
@@ -45,56 +48,42 @@ def _floor_div(x: Column, d: int) -> Column:
     return ((x - F.pmod(x, F.lit(d))) / F.lit(d)).cast("long")
 
 
-def _number_sessions(
-    filled: DataFrame,
-    limits_us: dict[str, int],
-    bucket_seconds: int,
-    undated_chunk: int,
-) -> DataFrame:
-    """Add ``gap_seconds``, ``row_no`` and one session-number column per threshold.
-
-    ``limits_us`` maps an output column name to a threshold in microseconds. All thresholds
-    share one summary of the buckets, which is summed up before its shuffle.
-    """
-    bucket = ["user_id", "_hb", "_cb"]
-    width = max(1, min(bucket_seconds * MICROS_PER_SECOND, *limits_us.values()))
-    rows = (
+def _in_buckets(filled: DataFrame, limits_us: Sequence[int], bucket_seconds: int, undated_chunk: int) -> DataFrame:
+    """Votes with a user and their bucket keys. No bucket is wider than the smallest threshold."""
+    width = max(1, min(bucket_seconds * MICROS_PER_SECOND, *limits_us))
+    return (
         filled.where(F.col("user_id").isNotNull())
         .withColumn("_us", epoch_micros(F.col("time")))
         .withColumn("_hb", _floor_div(F.col("_us"), width))
         .withColumn("_cb", F.when(F.col("undated"), _floor_div(F.col("seq"), undated_chunk)).otherwise(F.lit(-1)))
     )
 
-    summary = rows.groupBy(*bucket).agg(
-        F.min("_us").alias("_first_t"), F.max("_us").alias("_last_t"), F.count(F.lit(1)).alias("_n")
+
+def _number_sessions(rows: DataFrame, limits_us: dict[str, int]) -> DataFrame:
+    """One row per bucket of votes: its times and votes, what came before, and its session number per threshold.
+
+    ``limits_us`` maps an output column name to a threshold in microseconds. Votes are summed up
+    before their shuffle, and all thresholds share that summary. The result is partitioned by user.
+    """
+    summary = rows.groupBy(*BUCKET).agg(
+        F.min("time").alias("_first"),
+        F.max("time").alias("_last"),
+        F.count(F.lit(1)).alias("_n"),
+        F.bool_or("undated").alias("undated"),
     )
     w_user = Window.partitionBy("user_id").orderBy("_hb", "_cb")
     before = w_user.rowsBetween(Window.unboundedPreceding, -1)
     running = w_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     summary = summary.withColumn(
-        "_first_step", F.col("_first_t") - F.lag("_last_t").over(w_user)
+        "_first_step", micros_between(F.lag("_last").over(w_user), F.col("_first"))
     ).withColumn("_rows_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    for name, limit in limits_us.items():
-        starts = (F.col("_first_step").isNull() | (F.col("_first_step") > F.lit(limit))).cast("long")
-        summary = summary.withColumn(f"_run_{name}", F.sum(starts).over(running))
-    summary = summary.select(*bucket, "_first_step", "_rows_before", *[f"_run_{name}" for name in limits_us])
+    starts = lambda limit: (F.col("_first_step").isNull() | (F.col("_first_step") > F.lit(limit))).cast("long")
+    return summary.withColumns({name: F.sum(starts(limit)).over(running) for name, limit in limits_us.items()})
 
-    w_in = Window.partitionBy(*bucket).orderBy("time", "seq")
-    rows = rows.withColumn("_step_in", F.col("_us") - F.lag("_us").over(w_in)).withColumn(
-        "_rn_in", F.row_number().over(w_in)
-    )
-    step = F.when(F.col("_rn_in") == 1, F.col("_first_step")).otherwise(F.col("_step_in"))
-    # Every bucket has a summary row, so a left join equals an inner one; it keeps the
-    # planner from inferring not-null filters on the bucket keys and pushing them (with
-    # the time parsing they depend on) below the shuffle.
-    out = (
-        rows.join(summary, bucket, "left")
-        .withColumn("gap_seconds", step / F.lit(float(MICROS_PER_SECOND)))
-        .withColumn("row_no", F.col("_rows_before") + F.col("_rn_in"))
-    )
-    for name in limits_us:
-        out = out.withColumn(name, F.when(F.col("undated"), F.lit(0).cast("long")).otherwise(F.col(f"_run_{name}")))
-    return out.drop("_us", "_step_in", "_rn_in", "_first_step", "_rows_before", *[f"_run_{name}" for name in limits_us])
+
+def _label(number: str) -> Column:
+    """A session's number; undated votes are session 0."""
+    return F.when(F.col("undated"), F.lit(0).cast("long")).otherwise(F.col(number))
 
 
 def sessionize(
@@ -113,7 +102,24 @@ def sessionize(
     later per-bucket aggregations need no further shuffle.
     """
     limit = int(round(check_gap(gap_seconds) * MICROS_PER_SECOND))
-    return _number_sessions(filled, {"session_id": limit}, bucket_seconds, undated_chunk)
+    rows = _in_buckets(filled, [limit], bucket_seconds, undated_chunk)
+    numbered = _number_sessions(rows, {"_run": limit}).select(*BUCKET, "_first_step", "_rows_before", "_run")
+
+    w_in = Window.partitionBy(*BUCKET).orderBy("time", "seq")
+    rows = rows.withColumn("_step_in", F.col("_us") - F.lag("_us").over(w_in)).withColumn(
+        "_rn_in", F.row_number().over(w_in)
+    )
+    step = F.when(F.col("_rn_in") == 1, F.col("_first_step")).otherwise(F.col("_step_in"))
+    # Every bucket has a summary row, so a left join equals an inner one; it keeps the
+    # planner from inferring not-null filters on the bucket keys and pushing them (with
+    # the time parsing they depend on) below the shuffle.
+    return (
+        rows.join(numbered, BUCKET, "left")
+        .withColumn("gap_seconds", step / F.lit(float(MICROS_PER_SECOND)))
+        .withColumn("row_no", F.col("_rows_before") + F.col("_rn_in"))
+        .withColumn("session_id", _label("_run"))
+        .drop("_us", "_step_in", "_rn_in", "_first_step", "_rows_before", "_run")
+    )
 
 
 def event_gaps(filled: DataFrame) -> DataFrame:
@@ -275,28 +281,34 @@ def session_size_histogram(filled: DataFrame, gap_seconds: float = 3600) -> Data
 def session_count_by_gap(filled: DataFrame, thresholds: Sequence[float]) -> DataFrame:
     """Sessions, votes, mean size and sessions longer than an hour, for several thresholds.
 
-    One sessionization pass numbers the sessions for every threshold at once; each vote is
-    then expanded once per threshold only for the per-session aggregate, which is
-    pre-aggregated map-side before its shuffle.
+    Votes are summed up in buckets no wider than the smallest threshold, so every session is a run of
+    whole buckets. Buckets are numbered for all thresholds at once. They then lie by user and in
+    order, so the first and last bucket of each session are found without another shuffle or sort.
     """
     for t in thresholds:
         check_gap(t)
     if len({int(t) for t in thresholds}) < len(thresholds):
         raise ValueError(f"thresholds must differ in whole seconds: {thresholds}")
     limits = {f"_s{i}": int(round(t * MICROS_PER_SECOND)) for i, t in enumerate(thresholds)}
-    numbered = _number_sessions(filled, limits, SESSION_BUCKET_SECONDS, UNDATED_CHUNK_ROWS)
-    pairs = F.explode(F.array(*[
-        F.struct(F.lit(int(t)).cast("long").alias("threshold_seconds"), F.col(f"_s{i}").alias("session_id"))
-        for i, t in enumerate(thresholds)
-    ]))
-    per_session = (
-        numbered.select("user_id", "time", pairs.alias("p"))
-        .groupBy(F.col("p.threshold_seconds").alias("threshold_seconds"), "user_id", F.col("p.session_id").alias("session_id"))
-        .agg(F.count(F.lit(1)).alias("n"), micros_between(F.min("time"), F.max("time")).alias("span"))
+    votes = _in_buckets(filled, list(limits.values()), SESSION_BUCKET_SECONDS, UNDATED_CHUNK_ROWS)
+    buckets = _number_sessions(votes, limits).withColumns({s: _label(s) for s in limits})
+
+    w_user = Window.partitionBy("user_id").orderBy("_hb", "_cb")
+    running = w_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    buckets = buckets.withColumns(
+        {f"_starts{s}": ~F.lag(s).over(w_user).eqNullSafe(F.col(s)) for s in limits}
+        | {f"_ends{s}": ~F.lead(s).over(w_user).eqNullSafe(F.col(s)) for s in limits}
     )
-    return per_session.groupBy("threshold_seconds").agg(
-        F.count(F.lit(1)).alias("sessions"),
-        F.sum("n").alias("votes"),
-        (F.sum("n") / F.count(F.lit(1))).alias("mean_size"),
-        F.count_if(F.col("span") > F.lit(ONE_HOUR_MICROS)).alias("multi_hour"),
+    buckets = buckets.withColumns({f"_from{s}": F.max(F.when(F.col(f"_starts{s}"), F.col("_first"))).over(running) for s in limits})
+
+    multi_hour = lambda s: F.col(f"_ends{s}") & (micros_between(F.col(f"_from{s}"), F.col("_last")) > F.lit(ONE_HOUR_MICROS))
+    totals = buckets.agg(F.sum("_n").alias("votes"), *[
+        F.struct(F.count_if(F.col(f"_starts{s}")).alias("sessions"), F.count_if(multi_hour(s)).alias("multi_hour")).alias(s) for s in limits
+    ])
+    per_threshold = F.inline(F.array(*[
+        F.struct(F.lit(int(t)).cast("long").alias("threshold_seconds"), f"{s}.sessions", f"{s}.multi_hour")
+        for t, s in zip(thresholds, limits, strict=True)
+    ]))
+    return totals.select("votes", per_threshold).where("sessions > 0").select(
+        "threshold_seconds", "sessions", "votes", (F.col("votes") / F.col("sessions")).alias("mean_size"), "multi_hour"
     )

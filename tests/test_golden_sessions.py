@@ -161,6 +161,25 @@ def test_vote_lists_of_odd_votes(spark):
     assert lists(log.limit(0)).isEmpty()
 
 
+def test_session_counts_of_odd_votes(spark):
+    votes = [
+        (0, "a", 1, 1, "2024-01-01 10:00:00"), (0, "a", 1, 1, "2024-01-01 10:00:00"), (1, None, 1, 0, "2024-01-01 10:59:00"),
+        (2, "b", 1, 1, "2024-01-01 11:30:00"), (3, "b", 1, 1, None), (4, "c", 2, 1, None), (5, "c", None, 1, "2020-01-01 00:00:00"),
+    ]
+    counts = lambda df: sessions.session_count_by_gap(cleaning.clean_and_fill(df), (600, 3600, 86400 * 3000))
+    log = spark.createDataFrame(votes, RATINGS_SCHEMA)
+    got = rows(counts(log), "threshold_seconds", "sessions", "votes", "mean_size", "multi_hour")
+    assert got == [(600, 5, 6, 1.2, 0), (3600, 3, 6, 2.0, 1), (86400 * 3000, 3, 6, 2.0, 1)]
+    assert counts(log.limit(0)).isEmpty()
+
+
+def test_session_counts_move_buckets_only(filled):
+    """Votes are summed up in buckets before they move, and these move twice: to be completed, and to lie by user."""
+    plan = sessions.session_count_by_gap(filled, (600, 3600))._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(moved) == 2
+
+
 def test_stored_histories_take_little_room(spark, scratch_dir):
     path = build_sessions(frequent_voter(spark, 1500), scratch_dir).sessions
     rows = spark.read.parquet(path).select("session_id", F.length("history").alias("length")).collect()
